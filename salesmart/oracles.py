@@ -1,0 +1,16 @@
+"""Reference SQL statements by query name, gathered from beside each query's code."""
+
+from salesmart.operators import staging_sql
+
+ORACLE_SQL: dict[str, str] = {
+    "tag_promotions": staging_sql.TAG_PROMOTIONS_SQL,
+    "line_discount_buckets": staging_sql.LINE_DISCOUNT_BUCKETS_SQL,
+    "batch_discount_buckets": staging_sql.BATCH_DISCOUNT_BUCKETS_SQL,
+    "line_piece_totals": staging_sql.LINE_PIECE_TOTALS_SQL,
+    "classify_returns": staging_sql.CLASSIFY_RETURNS_SQL,
+    "stage_sales": staging_sql.STAGE_SALES_SQL,
+    "stage_matched_returns": staging_sql.STAGE_MATCHED_RETURNS_SQL,
+    "stage_unmatched_returns": staging_sql.STAGE_UNMATCHED_RETURNS_SQL,
+    "build_staging": staging_sql.BUILD_STAGING_SQL,
+    "reportable_rows": staging_sql.REPORTABLE_ROWS_SQL,
+}
