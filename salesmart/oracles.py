@@ -1,6 +1,7 @@
 """Reference SQL statements by query name, gathered from beside each query's code."""
 
-from salesmart.operators import staging_sql
+from salesmart.operators import facts_sql, staging_sql
+from salesmart.plans import sales_sql
 
 ORACLE_SQL: dict[str, str] = {
     "tag_promotions": staging_sql.TAG_PROMOTIONS_SQL,
@@ -13,4 +14,20 @@ ORACLE_SQL: dict[str, str] = {
     "stage_unmatched_returns": staging_sql.STAGE_UNMATCHED_RETURNS_SQL,
     "build_staging": staging_sql.BUILD_STAGING_SQL,
     "reportable_rows": staging_sql.REPORTABLE_ROWS_SQL,
+    "fact_overall": facts_sql.FACT_OVERALL_SQL,
+    "fact_brand": facts_sql.FACT_BRAND_SQL,
+    "fact_sku": facts_sql.FACT_SKU_SQL,
+    "fact_segment": facts_sql.FACT_SEGMENT_SQL,
+    "top_skus_by_net": sales_sql.TOP_SKUS_BY_NET_SQL,
+    "route_performance": sales_sql.ROUTE_PERFORMANCE_SQL,
+    "running_mtd_sales": sales_sql.RUNNING_MTD_SALES_SQL,
+    "sku_mix_by_channel": sales_sql.SKU_MIX_BY_CHANNEL_SQL,
+    "pareto_skus": sales_sql.PARETO_SKUS_SQL,
+    "monthly_growth": sales_sql.MONTHLY_GROWTH_SQL,
+    "sales_return_summary": sales_sql.SALES_RETURN_SUMMARY_SQL,
+    "return_rate_by_sku": sales_sql.RETURN_RATE_BY_SKU_SQL,
+    "tax_summary": sales_sql.TAX_SUMMARY_SQL,
+    "free_goods_summary": sales_sql.FREE_GOODS_SUMMARY_SQL,
+    "outlet_monthly_purchases": sales_sql.OUTLET_MONTHLY_PURCHASES_SQL,
+    "van_load_summary": sales_sql.VAN_LOAD_SUMMARY_SQL,
 }
