@@ -1,7 +1,7 @@
 """Reference SQL statements by query name, gathered from beside each query's code."""
 
 from salesmart.operators import facts_sql, staging_sql
-from salesmart.plans import sales_sql
+from salesmart.plans import documents_sql, sales_sql
 
 ORACLE_SQL: dict[str, str] = {
     "tag_promotions": staging_sql.TAG_PROMOTIONS_SQL,
@@ -30,4 +30,14 @@ ORACLE_SQL: dict[str, str] = {
     "free_goods_summary": sales_sql.FREE_GOODS_SUMMARY_SQL,
     "outlet_monthly_purchases": sales_sql.OUTLET_MONTHLY_PURCHASES_SQL,
     "van_load_summary": sales_sql.VAN_LOAD_SUMMARY_SQL,
+    "order_booker_productivity": documents_sql.ORDER_BOOKER_PRODUCTIVITY_SQL,
+    "fill_rate_by_sku": documents_sql.FILL_RATE_BY_SKU_SQL,
+    "price_variance_by_sku": documents_sql.PRICE_VARIANCE_BY_SKU_SQL,
+    "invoice_summary": documents_sql.INVOICE_SUMMARY_SQL,
+    "pending_settlement_aging": documents_sql.PENDING_SETTLEMENT_AGING_SQL,
+    "late_arrivals": documents_sql.LATE_ARRIVALS_SQL,
+    "discount_outliers": documents_sql.DISCOUNT_OUTLIERS_SQL,
+    "promotion_effectiveness": documents_sql.PROMOTION_EFFECTIVENESS_SQL,
+    "return_matching_audit": documents_sql.RETURN_MATCHING_AUDIT_SQL,
+    "dangling_return_links": documents_sql.DANGLING_RETURN_LINKS_SQL,
 }
