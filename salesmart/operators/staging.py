@@ -146,15 +146,20 @@ def _stage_batches(
     return rows.withColumns(measures)
 
 
+def staged_sale_rows(src: SourceTables, win: DateWindow) -> DataFrame:
+    """Sold batches as ``stage_sales`` stages them, keeping ``line_id`` and ``batch_id``."""
+    lines = src.invoice_lines.where(above_noise("net_amount"))
+    tagged = tagged_applications(src)
+    rows = _stage_batches(_sale_headers(src, win), lines, src.invoice_batches, tagged, "sale")
+    return rows.select("line_id", "batch_id", *STAGING_SCHEMA.fieldNames())
+
+
 def stage_sales(src: SourceTables, win: DateWindow) -> DataFrame:
     """One row per sold batch of a line above the noise threshold, delivered in the window.
 
     Every status is kept; the facts filter settlement later.
     """
-    lines = src.invoice_lines.where(above_noise("net_amount"))
-    tagged = tagged_applications(src)
-    rows = _stage_batches(_sale_headers(src, win), lines, src.invoice_batches, tagged, "sale")
-    return conform(rows, STAGING_SCHEMA)
+    return conform(staged_sale_rows(src, win), STAGING_SCHEMA)
 
 
 def stage_matched_returns(src: SourceTables, win: DateWindow) -> DataFrame:

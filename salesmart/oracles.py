@@ -1,7 +1,7 @@
 """Reference SQL statements by query name, gathered from beside each query's code."""
 
 from salesmart.operators import facts_sql, staging_sql
-from salesmart.plans import documents_sql, sales_sql
+from salesmart.plans import documents_sql, reports_sql, sales_sql
 
 ORACLE_SQL: dict[str, str] = {
     "tag_promotions": staging_sql.TAG_PROMOTIONS_SQL,
@@ -40,4 +40,11 @@ ORACLE_SQL: dict[str, str] = {
     "promotion_effectiveness": documents_sql.PROMOTION_EFFECTIVENESS_SQL,
     "return_matching_audit": documents_sql.RETURN_MATCHING_AUDIT_SQL,
     "dangling_return_links": documents_sql.DANGLING_RETURN_LINKS_SQL,
+    "staging_control_totals": reports_sql.STAGING_CONTROL_TOTALS_SQL,
+    "category_reconciliation": reports_sql.CATEGORY_RECONCILIATION_SQL,
+    "distributor_performance": reports_sql.DISTRIBUTOR_PERFORMANCE_SQL,
+    "discount_leakage": reports_sql.DISCOUNT_LEAKAGE_SQL,
+    "hierarchy_rollup": reports_sql.HIERARCHY_ROLLUP_SQL,
+    "unknown_dimension_drops": reports_sql.UNKNOWN_DIMENSION_DROPS_SQL,
+    "discount_allocation_check": reports_sql.DISCOUNT_ALLOCATION_CHECK_SQL,
 }
