@@ -1,7 +1,7 @@
 """Reference SQL statements by query name, gathered from beside each query's code."""
 
 from salesmart.operators import facts_sql, staging_sql
-from salesmart.plans import documents_sql, reports_sql, sales_sql
+from salesmart.plans import documents_sql, quality_sql, reports_sql, sales_sql
 
 ORACLE_SQL: dict[str, str] = {
     "tag_promotions": staging_sql.TAG_PROMOTIONS_SQL,
@@ -47,4 +47,10 @@ ORACLE_SQL: dict[str, str] = {
     "hierarchy_rollup": reports_sql.HIERARCHY_ROLLUP_SQL,
     "unknown_dimension_drops": reports_sql.UNKNOWN_DIMENSION_DROPS_SQL,
     "discount_allocation_check": reports_sql.DISCOUNT_ALLOCATION_CHECK_SQL,
+    "validate_sources": quality_sql.VALIDATE_SOURCES_SQL,
+    "quarantine_bad_rows": quality_sql.QUARANTINE_BAD_ROWS_SQL,
+    "duplicate_batches": quality_sql.DUPLICATE_BATCHES_SQL,
+    "outlet_activity_recency": quality_sql.OUTLET_ACTIVITY_RECENCY_SQL,
+    "outlet_rfm_segments": quality_sql.OUTLET_RFM_SEGMENTS_SQL,
+    "new_vs_lost_outlets": quality_sql.NEW_VS_LOST_OUTLETS_SQL,
 }

@@ -89,7 +89,12 @@ def outlet_rfm_segments(src: SourceTables, as_of: date) -> DataFrame:
 def new_vs_lost_outlets(src: SourceTables) -> DataFrame:
     """Per distributor and month: buying, first-time, returning and lost outlets."""
     mi = F.year("delivery_date") * 12 + F.month("delivery_date") - 1
-    active = _settled_invoices(src).select("distribution_id", "customer_id", mi.alias("m")).distinct()
+    active = (
+        _settled_invoices(src)
+        .where(F.col("distribution_id").isNotNull() & F.col("customer_id").isNotNull())
+        .select("distribution_id", "customer_id", mi.alias("m"))
+        .distinct()
+    )
     per_outlet = W.partitionBy("distribution_id", "customer_id").orderBy("m")
     events = active.withColumns(
         {
