@@ -83,4 +83,22 @@ def ntz_literal(value: datetime) -> Column:
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Selects the schema's columns by name, in its order, cast to its types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(
+        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields]
+    )
+
+
+def z_sql(c: str) -> str:
+    """SQL text for ``c`` with NULL read as 0."""
+    return f"coalesce({c}, 0)"
+
+
+def prorated_sql(amount: str, weight: str = "pieces_delivered", total: str = "line_pieces") -> str:
+    """SQL text of ``prorated``: amount × weight / total, half away from zero to 4 places, else 0."""
+    share = (
+        f"CAST({amount} AS decimal(19,4)) * CAST({weight} AS decimal(10,0)) / CAST({total} AS decimal(20,0))"
+    )
+    return (
+        f"CAST(CASE WHEN {weight} IS NOT NULL AND {total} IS NOT NULL AND {total} <> 0 "
+        f"THEN round({share}, 4) ELSE 0 END AS {MONEY})"
+    )

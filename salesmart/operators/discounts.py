@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import DISCOUNT_CATEGORIES, MONEY_SUM, folded, z
+from salesmart.functions.columns import DISCOUNT_CATEGORIES, MONEY_SUM, folded
 from salesmart.sources.tables import SourceTables
 
 
@@ -50,18 +50,16 @@ def tagged_applications(src: SourceTables) -> DataFrame:
 
 def bucket_measures() -> list[Column]:
     """Total discount, free units and one conditional sum per category."""
-    amount = z("total_discount")
+    amount = "coalesce(total_discount, 0)"
     out = [
-        F.sum(amount).cast(MONEY_SUM).alias("total_discount"),
-        F.sum(z("free_sku_quantity")).cast(MONEY_SUM).alias("free_sku_quantity"),
+        f"CAST(sum({amount}) AS {MONEY_SUM}) AS total_discount",
+        f"CAST(sum(coalesce(free_sku_quantity, 0)) AS {MONEY_SUM}) AS free_sku_quantity",
     ]
-    for column, _ in DISCOUNT_CATEGORIES:
-        out.append(
-            F.sum(F.when(F.col("category") == column, amount).otherwise(F.lit(0)))
-            .cast(MONEY_SUM)
-            .alias(column)
-        )
-    return out
+    out += [
+        f"CAST(sum(CASE WHEN category = '{column}' THEN {amount} ELSE 0 END) AS {MONEY_SUM}) AS {column}"
+        for column, _ in DISCOUNT_CATEGORIES
+    ]
+    return [F.expr(e) for e in out]
 
 
 def discount_buckets(tagged: DataFrame, key: str) -> DataFrame:

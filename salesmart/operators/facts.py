@@ -14,12 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import CATEGORY_COLUMNS, MONEY_SUM, conform, ntz_literal, z
+from salesmart.functions.columns import CATEGORY_COLUMNS, MONEY_SUM
 from salesmart.functions.periods import DateWindow, stamp_period
 from salesmart.operators.staging import build_staging, reportable_rows
 from salesmart.sources.schemas import FACT_SCHEMAS
@@ -120,67 +119,83 @@ def enrich(rows: DataFrame, src: SourceTables, grain: Grain) -> DataFrame:
         out = out.join(booker_dimension(src), "order_booker_id", "inner")
     out = out.join(product_dimension(src, grain.product_titles), "product_id", "inner")
     keys = [k for k in grain.keys if k not in PERIOD_KEYS]
-    return out.where(F.greatest(*[F.col(k).isNull().cast("int") for k in keys]) == 0)
+    return out.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+
+
+# Row-level volume expressions (SQL text) over staging joined to the product factors.
+ROW_CASES_SQL = "CASE WHEN units_per_carton <> 0 THEN pieces_delivered div units_per_carton END"
+ROW_LOOSE_SQL = f"pieces_delivered - units_per_carton * ({ROW_CASES_SQL})"
+ROW_KG_SQL = "CAST(CAST(pieces_delivered AS decimal(10,0)) * unit_weight / 1000 AS decimal(22,6))"
+ROW_TONS_SQL = (
+    f"CAST({ROW_KG_SQL} / CASE WHEN tonnage_factor IS NULL OR tonnage_factor = 0 "
+    "THEN CAST(1000 AS decimal(12,3)) ELSE tonnage_factor END AS decimal(28,9))"
+)
 
 
 def row_cases() -> Column:
     """Whole cases of one row, cut toward zero; nothing when the carton size is NULL or 0."""
-    u = F.col("units_per_carton")
-    return F.when(u != 0, F.expr("pieces_delivered div units_per_carton"))
+    return F.expr(ROW_CASES_SQL)
 
 
 def row_loose_pieces() -> Column:
-    return F.col("pieces_delivered") - F.col("units_per_carton") * row_cases()
+    return F.expr(ROW_LOOSE_SQL)
 
 
 def row_kg() -> Column:
-    p = F.col("pieces_delivered").cast("decimal(10,0)")
-    return (p * F.col("unit_weight") / F.lit(1000)).cast("decimal(22,6)")
+    return F.expr(ROW_KG_SQL)
 
 
 def row_tons() -> Column:
-    f = F.col("tonnage_factor")
-    factor = F.when(f.isNull() | (f == 0), F.lit(Decimal("1000.000"))).otherwise(f)
-    return (row_kg() / factor).cast("decimal(28,9)")
+    return F.expr(ROW_TONS_SQL)
+
+
+def _measures(texts: list[str]) -> list[Column]:
+    return [F.expr(t) for t in texts]
 
 
 def volume_measures() -> list[Column]:
-    return [
-        F.sum(row_loose_pieces()).cast("bigint").alias("loose_pieces"),
-        F.sum(row_cases()).cast("bigint").alias("cases"),
-        F.sum(row_kg()).cast("decimal(29,6)").alias("total_kg"),
-        F.sum(row_tons()).cast("decimal(28,9)").alias("total_tons"),
-    ]
+    return _measures(
+        [
+            f"CAST(sum({ROW_LOOSE_SQL}) AS bigint) AS loose_pieces",
+            f"CAST(sum({ROW_CASES_SQL}) AS bigint) AS cases",
+            f"CAST(sum({ROW_KG_SQL}) AS decimal(29,6)) AS total_kg",
+            f"CAST(sum({ROW_TONS_SQL}) AS decimal(28,9)) AS total_tons",
+        ]
+    )
 
 
 def value_measures() -> list[Column]:
-    return [
-        F.sum(z("gst_value") + z("mrp_value")).cast(MONEY_SUM).alias("tax_amount"),
-        F.sum("net_amount").cast(MONEY_SUM).alias("total_net_amount"),
-    ]
+    return _measures(
+        [
+            f"CAST(sum(coalesce(gst_value, 0) + coalesce(mrp_value, 0)) AS {MONEY_SUM}) AS tax_amount",
+            f"CAST(sum(net_amount) AS {MONEY_SUM}) AS total_net_amount",
+        ]
+    )
 
 
 def count_measures() -> list[Column]:
-    return [
-        F.count_distinct("invoice_code").alias("invoice_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-    ]
+    return _measures(
+        [
+            "count(DISTINCT invoice_code) AS invoice_count",
+            "count(DISTINCT customer_id) AS customer_count",
+        ]
+    )
 
 
 def discount_measures() -> list[Column]:
-    total = F.sum(z("total_bill_discount") + z("other_discount")).cast(MONEY_SUM)
-    return [total.alias("total_discount")] + [
-        F.sum(c).cast(MONEY_SUM).alias(c) for c in CATEGORY_COLUMNS
-    ]
+    return _measures(
+        [f"CAST(sum(coalesce(total_bill_discount, 0) + coalesce(other_discount, 0)) AS {MONEY_SUM}) AS total_discount"]
+        + [f"CAST(sum({c}) AS {MONEY_SUM}) AS {c}" for c in CATEGORY_COLUMNS]
+    )
 
 
 def gross_measures() -> list[Column]:
-    with_tax = F.col("total_value_with_tax") - F.col("further_tax_value") - F.col("advance_tax_value")
-    without_tax = F.col("total_value_with_tax") - F.col("total_tax")
-    return [
-        F.sum(with_tax).cast(MONEY_SUM).alias("gross_amount_with_tax"),
-        F.sum(without_tax).cast(MONEY_SUM).alias("gross_amount_without_tax"),
-    ]
+    return _measures(
+        [
+            f"CAST(sum(total_value_with_tax - further_tax_value - advance_tax_value) AS {MONEY_SUM}) AS gross_amount_with_tax",
+            f"CAST(sum(total_value_with_tax - total_tax) AS {MONEY_SUM}) AS gross_amount_without_tax",
+        ]
+    )
 
 
 def aggregate_grain(enriched: DataFrame, grain: Grain, loaded_at: datetime) -> DataFrame:
@@ -189,15 +204,18 @@ def aggregate_grain(enriched: DataFrame, grain: Grain, loaded_at: datetime) -> D
     if grain.gross_amounts:
         measures += gross_measures()
     out = stamp_period(enriched).groupBy(*grain.keys).agg(*measures)
-    out = out.withColumns(
-        {
-            "non_claimable_discount": F.lit(0).cast(MONEY_SUM),
-            "claimable_discount": F.lit(0).cast(MONEY_SUM),
-            "others": F.lit(0).cast(MONEY_SUM),
-            "loaded_at": ntz_literal(loaded_at),
-        }
+    constants = {
+        "non_claimable_discount": f"CAST(0 AS {MONEY_SUM})",
+        "claimable_discount": f"CAST(0 AS {MONEY_SUM})",
+        "others": f"CAST(0 AS {MONEY_SUM})",
+        "loaded_at": f"CAST('{loaded_at.isoformat(sep=' ')}' AS timestamp_ntz)",
+    }
+    return out.selectExpr(
+        *[
+            f"CAST({constants.get(f.name, '`' + f.name + '`')} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in FACT_SCHEMAS[grain.name].fields
+        ]
     )
-    return conform(out, FACT_SCHEMAS[grain.name])
 
 
 def fact_from_staging(

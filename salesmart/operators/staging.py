@@ -24,9 +24,10 @@ from salesmart.functions.columns import (
     above_noise,
     conform,
     is_settled,
-    prorated,
+    prorated_sql,
     typed_null,
     z,
+    z_sql,
     zero,
 )
 from salesmart.functions.periods import DateWindow
@@ -97,7 +98,9 @@ def _return_headers(headers: DataFrame) -> DataFrame:
 
 
 def _negate(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return df.withColumns({c: -F.col(c) for c in columns})
+    """Flips the sign of ``columns`` in one projection, keeping column order."""
+    flip = set(columns)
+    return df.selectExpr(*[f"-`{c}` AS `{c}`" if c in flip else f"`{c}`" for c in df.columns])
 
 
 def _stage_batches(
@@ -119,31 +122,30 @@ def _stage_batches(
 
     apps = tagged.where(F.col("doc_type") == doc_type)
     lp = line_discount_buckets(apps).drop("doc_type")
-    lp = lp.select("line_id", *[F.col(c).alias("lp_" + c) for c in lp.columns if c != "line_id"])
+    lp = lp.selectExpr("line_id", *[f"`{c}` AS `lp_{c}`" for c in lp.columns if c != "line_id"])
     bp = batch_discount_buckets(apps).drop("doc_type")
-    bp = bp.select("batch_id", *[F.col(c).alias("bp_" + c) for c in bp.columns if c != "batch_id"])
+    bp = bp.selectExpr("batch_id", *[f"`{c}` AS `bp_{c}`" for c in bp.columns if c != "batch_id"])
 
     rows = rows.join(lp, "line_id", "left").withColumn(
         "line_pieces", F.sum("pieces_delivered").over(W.partitionBy("line_id"))
     )
     rows = rows.join(bp, "batch_id", "left")
 
-    pieces, total = F.col("pieces_delivered"), F.col("line_pieces")
-
-    def share(c: str) -> Column:
-        return prorated(z("lp_" + c), pieces, total)
-
-    measures = {
-        "trade_offer_amount": z("trade_offer_amount").cast(MONEY),
-        "total_bill_discount": share("total_discount"),
-        "other_discount": z("bp_total_discount").cast(MONEY),
-        "free_sku_quantity": (z("bp_free_sku_quantity") + share("free_sku_quantity")).cast(MONEY),
-        "txn_type": F.lit("Sales"),
-        "discount_reversal": zero(),
+    computed = {
+        "trade_offer_amount": f"CAST({z_sql('trade_offer_amount')} AS {MONEY})",
+        "total_bill_discount": prorated_sql(z_sql("lp_total_discount")),
+        "other_discount": f"CAST({z_sql('bp_total_discount')} AS {MONEY})",
+        "free_sku_quantity": f"CAST({z_sql('bp_free_sku_quantity')} + {prorated_sql(z_sql('lp_free_sku_quantity'))} AS {MONEY})",
+        "txn_type": "'Sales'",
+        "discount_reversal": f"CAST(0 AS {MONEY})",
     }
     for c in CATEGORY_COLUMNS:
-        measures[c] = (z("bp_" + c) + share(c)).cast(MONEY)
-    return rows.withColumns(measures)
+        computed[c] = f"CAST({z_sql('bp_' + c)} + {prorated_sql(z_sql('lp_' + c))} AS {MONEY})"
+    exprs = ["line_id", "batch_id"]
+    for f in STAGING_SCHEMA.fields:
+        text = computed.get(f.name, f"`{f.name}`")
+        exprs.append(f"CAST({text} AS {f.dataType.simpleString()}) AS `{f.name}`")
+    return rows.selectExpr(*exprs)
 
 
 def staged_sale_rows(src: SourceTables, win: DateWindow) -> DataFrame:
@@ -151,7 +153,7 @@ def staged_sale_rows(src: SourceTables, win: DateWindow) -> DataFrame:
     lines = src.invoice_lines.where(above_noise("net_amount"))
     tagged = tagged_applications(src)
     rows = _stage_batches(_sale_headers(src, win), lines, src.invoice_batches, tagged, "sale")
-    return rows.select("line_id", "batch_id", *STAGING_SCHEMA.fieldNames())
+    return rows
 
 
 def stage_sales(src: SourceTables, win: DateWindow) -> DataFrame:
@@ -169,8 +171,8 @@ def stage_matched_returns(src: SourceTables, win: DateWindow) -> DataFrame:
     )
     tagged = tagged_applications(src)
     rows = _stage_batches(_return_headers(headers), src.return_lines, src.return_batches, tagged, "return")
-    rows = _negate(rows, NEGATED_BATCH_COLUMNS).withColumn("txn_type", F.lit("Return"))
-    return conform(rows, STAGING_SCHEMA)
+    rows = _negate(rows.drop("line_id", "batch_id"), NEGATED_BATCH_COLUMNS)
+    return conform(rows.withColumn("txn_type", F.lit("Return")), STAGING_SCHEMA)
 
 
 def stage_unmatched_returns(src: SourceTables, win: DateWindow) -> DataFrame:

@@ -17,17 +17,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     made and set as the checkpoint folder; on a cluster the setting is required,
     because a machine-local folder is not visible to other executors.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="salesmart-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
@@ -36,10 +38,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app: str = "salesmart", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "salesmart",
+    cores: str = "*",
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, adaptive execution, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

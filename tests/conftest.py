@@ -26,11 +26,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session("salesmart-tests", shuffle_partitions=8)
-    s.sparkContext.setLogLevel("ERROR")
     root = tempfile.mkdtemp(prefix="salesmart-tests-")
-    s.conf.set("spark.checkpoint.dir", root)
-    s.sparkContext.setCheckpointDir(root)
+    s = local_session("salesmart-tests", shuffle_partitions=8, checkpoint_dir=root)
+    s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 
