@@ -11,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import DISCOUNT_CATEGORIES, MONEY_SUM, folded
+from salesmart.functions.columns import DISCOUNT_CATEGORIES, MONEY_SUM
 from salesmart.sources.tables import SourceTables
 
 
-def category_of(tag: Column) -> Column:
-    """The staging column a tag feeds, or NULL for a tag outside the nine."""
-    t = folded(tag)
-    expr = None
-    for column, name in DISCOUNT_CATEGORIES:
-        cond = t == F.lit(name.lower())
-        expr = F.when(cond, F.lit(column)) if expr is None else expr.when(cond, F.lit(column))
-    return expr
+CATEGORY_OF_TAG_SQL = (
+    "CASE lower(rtrim(tag_name)) "
+    + " ".join(f"WHEN '{name.lower()}' THEN '{column}'" for column, name in DISCOUNT_CATEGORIES)
+    + " END"
+)
+
+
+def category_of(tag: Column | None = None) -> Column:
+    """The staging column the ``tag_name`` feeds, or NULL for a tag outside the nine."""
+    return F.expr(CATEGORY_OF_TAG_SQL)
 
 
 def tag_promotions(applications: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def tag_promotions(applications: DataFrame, promotions: DataFrame) -> DataFrame:
         "total_discount",
         "free_sku_quantity",
         "tag_name",
-        category_of(F.col("tag_name")).alias("category"),
+        category_of().alias("category"),
     )
 
 

@@ -17,7 +17,10 @@ from salesmart.functions.periods import DateWindow
 from salesmart.plans.documents import sold_batches
 from salesmart.sources.tables import SourceTables
 
-_MONTH_INDEX = F.year("delivery_date") * 12 + F.month("delivery_date") - 1
+
+
+def _month_index():
+    return F.year("delivery_date") * 12 + F.month("delivery_date") - 1
 
 
 def monthly_pieces(src: SourceTables, win: DateWindow) -> DataFrame:
@@ -31,7 +34,7 @@ def monthly_pieces(src: SourceTables, win: DateWindow) -> DataFrame:
     b = b.join(settled, "invoice_id", "left_semi")
     b = b.join(src.dimension("products").select("product_id"), "product_id", "left_semi")
     b = b.join(src.dimension("distributions").select("distribution_id"), "distribution_id", "left_semi")
-    per = b.groupBy("product_id", "distribution_id", _MONTH_INDEX.alias("m")).agg(
+    per = b.groupBy("product_id", "distribution_id", _month_index().alias("m")).agg(
         F.coalesce(F.sum("pieces_delivered"), F.lit(0)).cast("bigint").alias("pieces")
     )
     span = per.groupBy("product_id", "distribution_id").agg(F.min("m").alias("lo"))
@@ -106,7 +109,7 @@ def incentive_calculation(
     lines = src.invoice_lines.where(above_noise("net_amount")).select("line_id", "invoice_id").join(h, "invoice_id")
     b = src.invoice_batches.select("line_id", "net_amount").join(lines, "line_id")
     bookers = src.dimension("order_bookers").select("order_booker_id", "booker_name")
-    per = b.join(bookers, "order_booker_id").groupBy("order_booker_id", "booker_name", _MONTH_INDEX.alias("m")).agg(
+    per = b.join(bookers, "order_booker_id").groupBy("order_booker_id", "booker_name", _month_index().alias("m")).agg(
         F.sum("net_amount").cast(MONEY_SUM).alias("net_sales")
     )
     trailing = W.partitionBy("order_booker_id").orderBy("m").rangeBetween(-3, -1)

@@ -197,7 +197,7 @@ def discount_loss_report(src: SourceTables, win: DateWindow) -> DataFrame:
         "promotion_id", F.lit(True).alias("_tagged"), "tag_name"
     )
     apps = apps.join(tags, "promotion_id", "left")
-    apps = apps.withColumn("_cat", category_of(F.col("tag_name")))
+    apps = apps.withColumn("_cat", category_of())
     on_lines = apps.where(F.col("line_id").isNotNull()).join(line_month, "line_id")
     on_batches = apps.where(F.col("batch_id").isNotNull()).join(batch_month, "batch_id")
     scoped = on_lines.unionByName(on_batches)
