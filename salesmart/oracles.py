@@ -2,6 +2,7 @@
 
 from salesmart.operators import facts_sql, staging_sql
 from salesmart.plans import documents_sql, quality_sql, reports_sql, sales_sql
+from salesmart.streaming import streams_sql
 
 ORACLE_SQL: dict[str, str] = {
     "tag_promotions": staging_sql.TAG_PROMOTIONS_SQL,
@@ -53,4 +54,7 @@ ORACLE_SQL: dict[str, str] = {
     "outlet_activity_recency": quality_sql.OUTLET_ACTIVITY_RECENCY_SQL,
     "outlet_rfm_segments": quality_sql.OUTLET_RFM_SEGMENTS_SQL,
     "new_vs_lost_outlets": quality_sql.NEW_VS_LOST_OUTLETS_SQL,
+    "stream_staging": streams_sql.STREAM_STAGING_SQL,
+    "stream_promo_spend": streams_sql.STREAM_PROMO_SPEND_SQL,
+    "stream_daily_net": streams_sql.STREAM_DAILY_NET_SQL,
 }
