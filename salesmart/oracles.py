@@ -1,7 +1,7 @@
 """Reference SQL statements by query name, gathered from beside each query's code."""
 
 from salesmart.operators import facts_sql, staging_sql
-from salesmart.plans import documents_sql, quality_sql, reports_sql, sales_sql
+from salesmart.plans import baskets_sql, documents_sql, quality_sql, reports_sql, sales_sql
 from salesmart.streaming import streams_sql
 
 ORACLE_SQL: dict[str, str] = {
@@ -57,4 +57,5 @@ ORACLE_SQL: dict[str, str] = {
     "stream_staging": streams_sql.STREAM_STAGING_SQL,
     "stream_promo_spend": streams_sql.STREAM_PROMO_SPEND_SQL,
     "stream_daily_net": streams_sql.STREAM_DAILY_NET_SQL,
+    "basket_pairs": baskets_sql.BASKET_PAIRS_SQL,
 }

@@ -235,17 +235,15 @@ RECONCILED_MEASURES = (
 
 
 def _measure_stack(df: DataFrame, source: str) -> DataFrame:
-    """One row per (year, month, measure) with the measure's total in column ``source``."""
-    parts = [
-        df.groupBy("year", "month").agg(F.sum(m).cast("decimal(38,9)").alias(source)).select(
-            "year", "month", F.lit(m).alias("measure"), source
-        )
-        for m in RECONCILED_MEASURES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per (year, month, measure) with the measure's total in column ``source``.
+
+    All measures are summed in one aggregate and then unpivoted, so each source is
+    scanned and shuffled once.
+    """
+    totals = df.groupBy("year", "month").agg(
+        *[F.sum(m).cast("decimal(38,9)").alias(m) for m in RECONCILED_MEASURES]
+    )
+    return totals.unpivot(["year", "month"], list(RECONCILED_MEASURES), "measure", source)
 
 
 def cross_grain_reconciliation(src: SourceTables, win: DateWindow, loaded_at: datetime) -> DataFrame:
