@@ -14,6 +14,8 @@ line partitioning of the batch join), then the batch's own buckets.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -103,11 +105,24 @@ def _negate(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return df.selectExpr(*[f"-`{c}` AS `{c}`" if c in flip else f"`{c}`" for c in df.columns])
 
 
+class PromotionBuckets(NamedTuple):
+    """Line-level and batch-level promotion buckets of both document types."""
+
+    lines: DataFrame
+    batches: DataFrame
+
+
+def promotion_buckets(src: SourceTables) -> PromotionBuckets:
+    """Buckets aggregated once for sales and returns alike, so one build scans promotions once."""
+    tagged = tagged_applications(src)
+    return PromotionBuckets(line_discount_buckets(tagged), batch_discount_buckets(tagged))
+
+
 def _stage_batches(
     headers: DataFrame,
     lines: DataFrame,
     batches: DataFrame,
-    tagged: DataFrame,
+    buckets: PromotionBuckets,
     doc_type: str,
 ) -> DataFrame:
     """Header ⋈ line ⋈ batch with categorised, prorated discounts (unsigned)."""
@@ -120,10 +135,9 @@ def _stage_batches(
     staged_lines = line_cols.join(headers, "invoice_id", "inner")
     rows = batches.select("batch_id", "line_id", *ITEM_COLUMNS).join(staged_lines, "line_id", "inner")
 
-    apps = tagged.where(F.col("doc_type") == doc_type)
-    lp = line_discount_buckets(apps).drop("doc_type")
+    lp = buckets.lines.where(F.col("doc_type") == doc_type).drop("doc_type")
     lp = lp.selectExpr("line_id", *[f"`{c}` AS `lp_{c}`" for c in lp.columns if c != "line_id"])
-    bp = batch_discount_buckets(apps).drop("doc_type")
+    bp = buckets.batches.where(F.col("doc_type") == doc_type).drop("doc_type")
     bp = bp.selectExpr("batch_id", *[f"`{c}` AS `bp_{c}`" for c in bp.columns if c != "batch_id"])
 
     rows = rows.join(lp, "line_id", "left").withColumn(
@@ -148,29 +162,32 @@ def _stage_batches(
     return rows.selectExpr(*exprs)
 
 
-def staged_sale_rows(src: SourceTables, win: DateWindow) -> DataFrame:
+def staged_sale_rows(
+    src: SourceTables, win: DateWindow, buckets: PromotionBuckets | None = None
+) -> DataFrame:
     """Sold batches as ``stage_sales`` stages them, keeping ``line_id`` and ``batch_id``."""
     lines = src.invoice_lines.where(above_noise("net_amount"))
-    tagged = tagged_applications(src)
-    rows = _stage_batches(_sale_headers(src, win), lines, src.invoice_batches, tagged, "sale")
-    return rows
+    buckets = buckets or promotion_buckets(src)
+    return _stage_batches(_sale_headers(src, win), lines, src.invoice_batches, buckets, "sale")
 
 
-def stage_sales(src: SourceTables, win: DateWindow) -> DataFrame:
+def stage_sales(src: SourceTables, win: DateWindow, buckets: PromotionBuckets | None = None) -> DataFrame:
     """One row per sold batch of a line above the noise threshold, delivered in the window.
 
     Every status is kept; the facts filter settlement later.
     """
-    return conform(staged_sale_rows(src, win), STAGING_SCHEMA)
+    return conform(staged_sale_rows(src, win, buckets), STAGING_SCHEMA)
 
 
-def stage_matched_returns(src: SourceTables, win: DateWindow) -> DataFrame:
+def stage_matched_returns(
+    src: SourceTables, win: DateWindow, buckets: PromotionBuckets | None = None
+) -> DataFrame:
     """Negated rows for batches of returns that name a sale, found or not, dated in the window."""
     headers = src.return_headers.where(
         F.col("sale_invoice_id").isNotNull() & win.contains("invoice_date")
     )
-    tagged = tagged_applications(src)
-    rows = _stage_batches(_return_headers(headers), src.return_lines, src.return_batches, tagged, "return")
+    buckets = buckets or promotion_buckets(src)
+    rows = _stage_batches(_return_headers(headers), src.return_lines, src.return_batches, buckets, "return")
     rows = _negate(rows.drop("line_id", "batch_id"), NEGATED_BATCH_COLUMNS)
     return conform(rows.withColumn("txn_type", F.lit("Return")), STAGING_SCHEMA)
 
@@ -207,9 +224,10 @@ def stage_unmatched_returns(src: SourceTables, win: DateWindow) -> DataFrame:
 
 def build_staging(src: SourceTables, win: DateWindow) -> DataFrame:
     """All three branches for the window, stacked with repeats kept, in the 55-column shape."""
+    buckets = promotion_buckets(src)
     return (
-        stage_sales(src, win)
-        .unionByName(stage_matched_returns(src, win))
+        stage_sales(src, win, buckets)
+        .unionByName(stage_matched_returns(src, win, buckets))
         .unionByName(stage_unmatched_returns(src, win))
     )
 
