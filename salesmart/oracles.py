@@ -58,4 +58,5 @@ ORACLE_SQL: dict[str, str] = {
     "stream_promo_spend": streams_sql.STREAM_PROMO_SPEND_SQL,
     "stream_daily_net": streams_sql.STREAM_DAILY_NET_SQL,
     "basket_pairs": baskets_sql.BASKET_PAIRS_SQL,
+    "cross_grain_reconciliation": reports_sql.CROSS_GRAIN_RECONCILIATION_SQL,
 }

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from salesmart.functions.columns import CATEGORY_COLUMNS
 from salesmart.operators.facts import GRAINS
-from salesmart.operators.facts_sql import FACT_OVERALL_SQL, FACT_SKU_SQL, _enriched
+from salesmart.operators.facts_sql import (
+    FACT_BRAND_SQL,
+    FACT_OVERALL_SQL,
+    FACT_SEGMENT_SQL,
+    FACT_SKU_SQL,
+    _enriched,
+)
 from salesmart.operators.staging_sql import STAGING_CTES
 
 _CATS_SUM = " + ".join(f"coalesce({c}, 0)" for c in CATEGORY_COLUMNS)
@@ -132,3 +138,47 @@ FROM (SELECT line_id, CAST(sum(total_bill_discount) AS DECIMAL(29,4)) AS allocat
 JOIN lb ON lb.doc_type = 'sale' AND lb.line_id = s.line_id
 WHERE lb.total_discount <> 0
 """
+
+_RECONCILED = ("total_net_amount", "total_kg", "total_tons", "cases", "loose_pieces", "total_discount", "tax_amount")
+
+
+def _stack(body: str, name: str) -> str:
+    sums = ", ".join(f"CAST(sum({m}) AS DECIMAL(38,9)) AS {m}" for m in _RECONCILED)
+    return (
+        f"(UNPIVOT (SELECT year, month, {sums} FROM ({body}) GROUP BY year, month) "
+        f"ON {', '.join(_RECONCILED)} INTO NAME measure VALUE {name})"
+    )
+
+
+_STAGED_ROWS = (
+    STAGING_CTES
+    + """
+SELECT CAST(year(r.delivery_date) AS INTEGER) AS year, CAST(month(r.delivery_date) AS INTEGER) AS month,
+       r.net_amount AS total_net_amount,
+       CAST(CAST(r.pieces_delivered AS DECIMAL(18,0)) * p.unit_weight / 1000 AS DECIMAL(22,6)) AS total_kg,
+       CAST(CAST(sign(CAST(r.pieces_delivered AS HUGEINT) * CAST(round(p.unit_weight * 1000) AS HUGEINT)) *
+            ((2 * abs(CAST(r.pieces_delivered AS HUGEINT) * CAST(round(p.unit_weight * 1000) AS HUGEINT)) * 1000000 + f.f)
+             // (2 * f.f)) AS DECIMAL(38,0)) * 0.000000001 AS DECIMAL(28,9)) AS total_tons,
+       CASE WHEN p.units_per_carton <> 0 THEN r.pieces_delivered // p.units_per_carton END AS cases,
+       r.pieces_delivered - p.units_per_carton * (CASE WHEN p.units_per_carton <> 0
+           THEN r.pieces_delivered // p.units_per_carton END) AS loose_pieces,
+       coalesce(r.total_bill_discount, 0) + coalesce(r.other_discount, 0) AS total_discount,
+       coalesce(r.gst_value, 0) + coalesce(r.mrp_value, 0) AS tax_amount
+FROM reportable r
+LEFT JOIN products p ON p.product_id = r.product_id
+LEFT JOIN (SELECT product_id, CAST(round(CASE WHEN tonnage_factor IS NULL OR tonnage_factor = 0 THEN 1000
+                                           ELSE tonnage_factor END * 1000) AS HUGEINT) AS f FROM products) f
+       ON f.product_id = r.product_id
+"""
+)
+
+CROSS_GRAIN_RECONCILIATION_SQL = f"""
+SELECT s.year, s.month, s.measure,
+       coalesce(o.overall, 0) AS overall, coalesce(b.brand, 0) AS brand, coalesce(k.sku, 0) AS sku,
+       coalesce(g.segment, 0) AS segment, coalesce(s.staging, 0) AS staging
+FROM {_stack(_STAGED_ROWS, 'staging')} s
+LEFT JOIN {_stack(FACT_OVERALL_SQL, 'overall')} o USING (year, month, measure)
+LEFT JOIN {_stack(FACT_BRAND_SQL, 'brand')} b USING (year, month, measure)
+LEFT JOIN {_stack(FACT_SKU_SQL, 'sku')} k USING (year, month, measure)
+LEFT JOIN {_stack(FACT_SEGMENT_SQL, 'segment')} g USING (year, month, measure)
+"""
