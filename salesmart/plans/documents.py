@@ -94,7 +94,6 @@ def invoice_audit_sample(
     h = (
         src.invoice_headers.where(win.contains("delivery_date") & is_settled())
         .select("invoice_id", "distribution_id", *[v.alias(k) for k, v in _ym().items()])
-        .dropDuplicates(["invoice_id"])
     )
     strata = ["distribution_id", "year", "month"]
     sizes = h.groupBy(*strata).agg(F.count(F.lit(1)).alias("stratum_size"))

@@ -106,3 +106,42 @@ def test_segment_fact_keeps_rows_without_order_booker(spark):
     # Only the return rows (which keep their own header's booker) stay in overall.
     assert sum(r.total_net_amount for r in overall) == D(-180)
     assert sum(r.total_net_amount for r in segment) == D(330)
+
+
+def test_a_sale_and_its_full_return_sum_to_zero(spark):
+    from builders import DIMENSIONS, item, sources
+    from salesmart.operators.staging import NEGATED_BATCH_COLUMNS
+
+    header = {"invoice_id": 1, "distribution_id": 1, "customer_id": 11, "invoice_date": date(2024, 3, 5),
+              "order_booker_id": 1, "invoice_code": "INV1"}
+    batches = [item(101, 30, 300, gst_value=12, further_tax_value=None), item(102, 7, 70, trade_offer_amount=None)]
+    line = {"trade_offer_percentage_value": 5, "discount_value": 3, "net_amount": 370}
+    promos = [("line_id", 10, 1, 40, 2), ("line_id", 10, 3, 8, 0), ("batch_id", 100, 2, 5, 1)]
+
+    def promo(doc, key, ident, pid, amount, free):
+        return {"doc_type": doc, key: ident, "promotion_id": pid, "total_discount": amount, "free_sku_quantity": free}
+
+    src = sources(
+        spark,
+        invoice_headers=[{**header, "delivery_date": date(2024, 3, 5), "status": "Settled"}],
+        invoice_lines=[{"line_id": 10, "invoice_id": 1, **line}],
+        invoice_batches=[{"batch_id": 100 + i, "line_id": 10, **b} for i, b in enumerate(batches)],
+        return_headers=[{**header, "invoice_id": 9, "invoice_code": "RET9", "sale_invoice_id": 1}],
+        return_lines=[{"line_id": 10, "invoice_id": 9, "trade_offer_percentage_value": 5, "discount_value": 3, **item(101, 37, 370)}],
+        return_batches=[{"batch_id": 100 + i, "line_id": 10, **b} for i, b in enumerate(batches)],
+        promo_applications=[promo("sale", *p) for p in promos] + [promo("return", *p) for p in promos],
+        **DIMENSIONS,
+    )
+    rows = build_staging(src, WIN)
+    totals = rows.agg(*[F.sum(c).alias(c) for c in NEGATED_BATCH_COLUMNS]).first()
+    assert rows.count() == 4
+    assert all(totals[c] in (0, None) for c in NEGATED_BATCH_COLUMNS), totals
+
+
+def test_additive_totals_agree_across_grains(spark):
+    src = worked_example(spark)
+    facts = {n: build_fact(src, g, WIN, LOADED) for n, g in GRAINS.items()}
+    measures = ["loose_pieces", "cases", "total_kg", "total_tons", "tax_amount", "total_net_amount", "total_discount"]
+    sums = {n: f.agg(*[F.sum(m).alias(m) for m in measures]).first() for n, f in facts.items()}
+    for n in ("fact_brand", "fact_sku", "fact_segment"):
+        assert sums[n] == sums["fact_overall"], n
