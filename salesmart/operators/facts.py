@@ -233,7 +233,7 @@ def build_fact(src: SourceTables, grain: Grain, win: DateWindow, loaded_at: date
 def mark_kept(rows: DataFrame, src: SourceTables, grain: Grain) -> DataFrame:
     """Rows with a boolean ``kept``: whether the grain's joins and NULL-title rule keep them.
 
-    Left joins with a presence marker per dimension give the same verdict as the inner
+    Left joins with a presence marker per dimension give the same answer as the inner
     joins of ``enrich`` without losing the dropped rows.
     """
     dims = [

@@ -4,19 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 import tempfile
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from salesmart.sources.schemas import SOURCE_TABLES  # noqa: E402
-from salesmart.session import local_session  # noqa: E402
+from salesmart.session import local_session
+from salesmart.sources.schemas import SOURCE_TABLES
 
 
 def data_dir(scale: str) -> str:
