@@ -2,6 +2,7 @@
 
 from salesmart.operators import facts_sql, staging_sql
 from salesmart.plans import baskets_sql, documents_sql, quality_sql, reports_sql, sales_sql
+from salesmart.sources import tables_sql
 from salesmart.streaming import streams_sql
 
 ORACLE_SQL: dict[str, str] = {
@@ -59,4 +60,5 @@ ORACLE_SQL: dict[str, str] = {
     "stream_daily_net": streams_sql.STREAM_DAILY_NET_SQL,
     "basket_pairs": baskets_sql.BASKET_PAIRS_SQL,
     "cross_grain_reconciliation": reports_sql.CROSS_GRAIN_RECONCILIATION_SQL,
+    "load_sources": tables_sql.LOAD_SOURCES_SQL,
 }
