@@ -61,4 +61,5 @@ ORACLE_SQL: dict[str, str] = {
     "basket_pairs": baskets_sql.BASKET_PAIRS_SQL,
     "cross_grain_reconciliation": reports_sql.CROSS_GRAIN_RECONCILIATION_SQL,
     "load_sources": tables_sql.LOAD_SOURCES_SQL,
+    "replace_staging_window": staging_sql.BUILD_STAGING_SQL,
 }
