@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import (
     CATEGORY_COLUMNS,
     MONEY,
+    MONEY_SUM,
     above_noise,
     conform,
     is_settled,
@@ -33,11 +34,7 @@ from salesmart.functions.columns import (
     zero,
 )
 from salesmart.functions.periods import DateWindow
-from salesmart.operators.discounts import (
-    batch_discount_buckets,
-    line_discount_buckets,
-    tagged_applications,
-)
+from salesmart.operators.discounts import tagged_applications
 from salesmart.sources.schemas import ITEM_COLUMNS, STAGING_SCHEMA
 from salesmart.sources.tables import SourceTables
 
@@ -106,16 +103,41 @@ def _negate(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 class PromotionBuckets(NamedTuple):
-    """Line-level and batch-level promotion buckets of both document types."""
+    """Line-level and batch-level promotion buckets, one column set per document type."""
 
     lines: DataFrame
     batches: DataFrame
 
 
+BUCKET_MEASURES = ("total_discount", "free_sku_quantity") + CATEGORY_COLUMNS
+
+
+def _wide_buckets(tagged: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: each bucket measure once for sales and once for returns.
+
+    Keying on the id alone (not on document type and id) leaves the result hash
+    partitioned exactly as the staging join on that id needs it, so both branches
+    reuse one shuffle.
+    """
+    measures = []
+    for doc in ("sale", "return"):
+        when = f"doc_type = '{doc}'"
+        measures += [
+            f"sum(CASE WHEN {when} THEN coalesce(total_discount, 0) END) AS `{doc}_total_discount`",
+            f"sum(CASE WHEN {when} THEN coalesce(free_sku_quantity, 0) END) AS `{doc}_free_sku_quantity`",
+        ]
+        measures += [
+            f"sum(CASE WHEN {when} THEN CASE WHEN category = '{c}' THEN coalesce(total_discount, 0) ELSE 0 END END) "
+            f"AS `{doc}_{c}`"
+            for c in CATEGORY_COLUMNS
+        ]
+    return tagged.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.expr(m) for m in measures])
+
+
 def promotion_buckets(src: SourceTables) -> PromotionBuckets:
     """Buckets aggregated once for sales and returns alike, so one build scans promotions once."""
     tagged = tagged_applications(src)
-    return PromotionBuckets(line_discount_buckets(tagged), batch_discount_buckets(tagged))
+    return PromotionBuckets(_wide_buckets(tagged, "line_id"), _wide_buckets(tagged, "batch_id"))
 
 
 def _stage_batches(
@@ -135,10 +157,12 @@ def _stage_batches(
     staged_lines = line_cols.join(headers, "invoice_id", "inner")
     rows = batches.select("batch_id", "line_id", *ITEM_COLUMNS).join(staged_lines, "line_id", "inner")
 
-    lp = buckets.lines.where(F.col("doc_type") == doc_type).drop("doc_type")
-    lp = lp.selectExpr("line_id", *[f"`{c}` AS `lp_{c}`" for c in lp.columns if c != "line_id"])
-    bp = buckets.batches.where(F.col("doc_type") == doc_type).drop("doc_type")
-    bp = bp.selectExpr("batch_id", *[f"`{c}` AS `bp_{c}`" for c in bp.columns if c != "batch_id"])
+    lp = buckets.lines.selectExpr(
+        "line_id", *[f"CAST(`{doc_type}_{c}` AS {MONEY_SUM}) AS `lp_{c}`" for c in BUCKET_MEASURES]
+    )
+    bp = buckets.batches.selectExpr(
+        "batch_id", *[f"CAST(`{doc_type}_{c}` AS {MONEY_SUM}) AS `bp_{c}`" for c in BUCKET_MEASURES]
+    )
 
     rows = rows.join(lp, "line_id", "left").withColumn(
         "line_pieces", F.sum("pieces_delivered").over(W.partitionBy("line_id"))
