@@ -1,7 +1,7 @@
 """Reference SQL statements by query name, gathered from beside each query's code."""
 
 from salesmart.operators import facts_sql, staging_sql
-from salesmart.plans import baskets_sql, documents_sql, quality_sql, reports_sql, sales_sql
+from salesmart.plans import baskets_sql, documents_sql, mart_sql, quality_sql, reports_sql, sales_sql
 from salesmart.sources import tables_sql
 from salesmart.streaming import streams_sql
 
@@ -62,4 +62,7 @@ ORACLE_SQL: dict[str, str] = {
     "cross_grain_reconciliation": reports_sql.CROSS_GRAIN_RECONCILIATION_SQL,
     "load_sources": tables_sql.LOAD_SOURCES_SQL,
     "replace_staging_window": staging_sql.BUILD_STAGING_SQL,
+    "refresh_mart": mart_sql.REFRESH_MART_SQL,
+    "backfill_mart": mart_sql.BACKFILL_MART_SQL,
+    "replace_fact_month": mart_sql.REPLACE_FACT_MONTH_SQL,
 }
