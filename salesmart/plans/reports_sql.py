@@ -182,3 +182,39 @@ LEFT JOIN {_stack(FACT_BRAND_SQL, 'brand')} b USING (year, month, measure)
 LEFT JOIN {_stack(FACT_SKU_SQL, 'sku')} k USING (year, month, measure)
 LEFT JOIN {_stack(FACT_SEGMENT_SQL, 'segment')} g USING (year, month, measure)
 """
+
+DISCOUNT_LOSS_REPORT_SQL = STAGING_CTES + """
+, scope_lines AS (SELECT DISTINCT line_id, CAST(year(delivery_date) AS INTEGER) AS year,
+                         CAST(month(delivery_date) AS INTEGER) AS month FROM sales),
+scope_batches AS (SELECT batch_id, CAST(year(delivery_date) AS INTEGER) AS year,
+                         CAST(month(delivery_date) AS INTEGER) AS month FROM sales),
+apps AS (SELECT a.*, p.promotion_id IS NOT NULL AS tagged,
+                CASE lower(rtrim(p.tag_name)) WHEN 'rentaldiscount' THEN 1 WHEN 'wholesalediscount' THEN 1
+                     WHEN 'loyaltyprogramdiscount' THEN 1 WHEN 'offinvoicediscounta' THEN 1
+                     WHEN 'tradeofferdiscount' THEN 1 WHEN 'otherchanneldiscount' THEN 1
+                     WHEN 'offinvoicediscountb' THEN 1 WHEN 'visibilitydiscount' THEN 1
+                     WHEN 'offinvoicediscountc' THEN 1 END AS known
+         FROM promo_applications a
+         LEFT JOIN (SELECT * FROM promotions WHERE tag_name IS NOT NULL) p ON p.promotion_id = a.promotion_id
+         WHERE a.doc_type = 'sale'),
+scoped AS (SELECT apps.*, s.year, s.month FROM apps JOIN scope_lines s ON s.line_id = apps.line_id
+           UNION ALL
+           SELECT apps.*, s.year, s.month FROM apps JOIN scope_batches s ON s.batch_id = apps.batch_id),
+totals AS (SELECT line_id FROM invoice_batches GROUP BY line_id
+           HAVING sum(pieces_delivered) IS NOT NULL AND sum(pieces_delivered) <> 0),
+causes AS (
+    SELECT year, month, 'untagged' AS cause, sum(coalesce(total_discount, 0)) AS amount
+    FROM scoped WHERE NOT tagged GROUP BY ALL
+    UNION ALL
+    SELECT year, month, 'other_tag', sum(coalesce(total_discount, 0)) FROM scoped WHERE tagged AND known IS NULL GROUP BY ALL
+    UNION ALL
+    SELECT s.year, s.month, 'zero_pieces', sum(lb.total_discount) FROM scope_lines s
+    JOIN lb ON lb.doc_type = 'sale' AND lb.line_id = s.line_id
+    WHERE s.line_id NOT IN (SELECT line_id FROM totals WHERE line_id IS NOT NULL) GROUP BY ALL
+    UNION ALL
+    SELECT CAST(year(delivery_date) AS INTEGER), CAST(month(delivery_date) AS INTEGER), 'not_reportable',
+           sum(coalesce(total_bill_discount, 0) + coalesce(other_discount, 0))
+    FROM sales WHERE NOT (net_amount > 0.9 AND lower(rtrim(status)) = 'settled') OR net_amount IS NULL OR status IS NULL
+    GROUP BY ALL)
+SELECT year, month, cause, CAST(amount AS DECIMAL(29,4)) AS amount FROM causes WHERE amount <> 0
+"""
