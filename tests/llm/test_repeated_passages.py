@@ -9,7 +9,7 @@ import pytest
 
 from salesmart.llm import repeated_passages as rp
 
-LEAST = 20
+LEAST = rp.LEAST_WORDS
 
 
 def plain_gear(text):
@@ -53,7 +53,7 @@ def rows():
     """Made-up texts: shared passages of many lengths at other places, whole copies, short and missing texts."""
     rng = random.Random(11)
     fresh = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
-    shared = [fresh(n) for n in (12, 19, 35, 40, 60, 150)]
+    shared = [fresh(n) for n in (12, 50, 52, 70, 90, 200)]
     out = []
     for i in range(40):
         parts = fresh(rng.randrange(40))
@@ -86,5 +86,5 @@ def test_cutting_leaves_the_rest(spark, rows):
     for i, r in result.items():
         if i is not None and r.text is not None:
             kept = [w for k, w in enumerate(texts[i].split()) if (i, k) not in gone]
-            assert len(r.text.split()) - len(kept) in (0, *range(20, 36)) and r.n_chars == len(r.text)
+            assert len(r.text.split()) - len(kept) in (0, *range(51, 60)) and r.n_chars == len(r.text)
     assert rp.cut_repeats(docs.limit(0)).count() == 0
