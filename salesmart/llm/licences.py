@@ -47,7 +47,8 @@ def notice_weights(notices: list[tuple[str, str]]) -> tuple[dict[str, float], li
     """The inverse frequency of each term, unit vectors of the notices, and the telling terms.
 
     If a line and a notice have cosine s, the terms that they share carry at least s squared of
-    the notice's squared length. So some of its heaviest terms must be among them.
+    the notice's squared length. So once the terms left over carry less, one of those taken must
+    be among them. Long terms are taken first, since ordinary lines seldom have them.
     """
     counts = [(licence, Counter(re.findall(TERM, text.lower()))) for licence, text in notices]
     holders = Counter(term for _, terms in counts for term in terms)
@@ -56,7 +57,7 @@ def notice_weights(notices: list[tuple[str, str]]) -> tuple[dict[str, float], li
     for number, (licence, terms) in enumerate(counts):
         weights = {t: n * rarity[t] for t, n in terms.items()}
         length, rest = math.sqrt(sum(w * w for w in weights.values())), 1.0
-        for term, weight in sorted(weights.items(), key=lambda x: (-x[1], x[0])):
+        for term, weight in sorted(weights.items(), key=lambda x: (len(x[0]), x[0]), reverse=True):
             vectors.append((licence, number, term, weight / length))
             if rest >= LEAST_SIMILARITY**2:
                 telling.add(term)
