@@ -50,12 +50,12 @@ def notice_weights(notices: list[tuple[str, str]]) -> tuple[dict[str, float], li
     the notice's squared length. So once the terms left over carry less, one of those taken must
     be among them. Long terms are taken first, since ordinary lines seldom have them.
     """
-    counts = [(licence, Counter(re.findall(TERM, text.lower()))) for licence, text in notices]
+    counts = [(licence, set(re.findall(TERM, text.lower()))) for licence, text in notices]
     holders = Counter(term for _, terms in counts for term in terms)
     rarity = {term: 1 + math.log((1 + len(notices)) / (1 + n)) for term, n in holders.items()}
     vectors, telling = [], set()
     for number, (licence, terms) in enumerate(counts):
-        weights = {t: n * rarity[t] for t, n in terms.items()}
+        weights = {t: rarity[t] for t in terms}
         length, rest = math.sqrt(sum(w * w for w in weights.values())), 1.0
         for term, weight in sorted(weights.items(), key=lambda x: (len(x[0]), x[0]), reverse=True):
             vectors.append((licence, number, term, weight / length))
@@ -68,26 +68,30 @@ def notice_weights(notices: list[tuple[str, str]]) -> tuple[dict[str, float], li
 def licence_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of the best notice in each file that has one.
 
-    Terms that no known notice has weigh most, so a notice must fill its line. Of equal
-    similarities the first licence by name counts. NULL and empty texts have no notice.
+    A term counts once in a line. Terms that no known notice has weigh most, so a notice must
+    fill its line. Of equal similarities the first licence by name counts. NULL and empty texts
+    have no notice.
     """
     spark = files.sparkSession
     rarity, vectors, telling = notice_weights(notices)
     pattern = r"(?i)\b(?:" + "|".join(map(re.escape, sorted(telling))) + r")\b"
-    rare = F.create_map(*(F.lit(x) for pair in rarity.items() for x in pair))
-    unknown = 1 + math.log(1 + len(notices))
+    squares = F.create_map(*(F.lit(x) for term, weight in rarity.items() for x in (term, weight**2)))
+    unknown = (1 + math.log(1 + len(notices))) ** 2
     lines = files.where(F.col("text").rlike(pattern)).select("path", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    lines = stored(lines.where(F.col("line").rlike(pattern)), "notice-lines")
-    terms = lines.select("line").distinct().select("line", F.explode(F.regexp_extract_all("line", F.lit(TERM), F.lit(0))).alias("term"))
-    weighed = terms.groupBy("line", "term").agg(F.count("*").alias("n")).withColumn(
-        "weight", F.col("n") * F.coalesce(F.try_element_at(rare, "term"), F.lit(unknown))
+    terms = F.array_distinct(F.regexp_extract_all("line", F.lit(TERM), F.lit(0)))
+    lines = lines.where(F.col("line").rlike(pattern)).withColumn("terms", terms)
+    lines = lines.withColumn("known", F.array_intersect("terms", F.array(*map(F.lit, rarity))))
+    shared = F.aggregate("known", F.lit(0.0), lambda total, term: total + squares[term])
+    lines = lines.withColumn("shared", shared).withColumn("square", F.col("shared") + unknown * (F.size("terms") - F.size("known")))
+    # Known terms must carry their part of the line's length as well.
+    lines = stored(lines.where(F.col("shared") >= LEAST_SIMILARITY**2 * F.col("square")).drop("terms", "shared"), "notice-lines")
+    terms = lines.select("line", "known", "square").distinct().select("line", "square", F.explode("known").alias("term"))
+    known = F.broadcast(spark.createDataFrame([(*v, rarity[v[2]]) for v in vectors], "licence string, notice int, term string, share double, weight double"))
+    products = terms.join(known, "term").groupBy("line", "licence", "notice").agg(
+        F.round(F.sum(F.col("weight") * F.col("share")) / F.sqrt(F.first("square")), 6).alias("similarity")
     )
-    known = F.broadcast(spark.createDataFrame(vectors, "licence string, notice int, term string, share double"))
-    length = weighed.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    products = weighed.join(known, "term").groupBy("line", "licence", "notice").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
-    alike = products.join(length, "line").withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
     best = F.min(F.struct((-F.col("similarity")).alias("below"), "licence")).alias("best")
-    found = alike.where(F.col("similarity") >= LEAST_SIMILARITY).groupBy("line").agg(best)
+    found = products.where(F.col("similarity") >= LEAST_SIMILARITY).groupBy("line").agg(best)
     return lines.join(found, "line").groupBy("path").agg(F.min("best").alias("best")).select(
         "path", "best.licence", (-F.col("best.below")).alias("similarity")
     )

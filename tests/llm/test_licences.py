@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 
 from salesmart.llm import licences as lc
 
@@ -13,7 +12,7 @@ def plain_best(text):
     """The best notice of any line by cosine of all its terms."""
     rarity, _, _ = lc.notice_weights(lc.NOTICES)
     other = 1 + math.log(1 + len(lc.NOTICES))
-    vector = lambda t: {k: n * rarity.get(k, other) for k, n in Counter(re.findall(lc.TERM, t.lower())).items()}
+    vector = lambda t: {k: rarity.get(k, other) for k in re.findall(lc.TERM, t.lower())}
     size = lambda v: math.sqrt(sum(x * x for x in v.values()))
     found = []
     for line in (text or "").split("\n"):
