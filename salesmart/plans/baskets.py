@@ -1,36 +1,22 @@
 """Products bought together: pair support, confidence and lift on settled sale invoices.
 
-Pair support is the product-by-product co-occurrence matrix XᵀX of the basket ×
-product incidence matrix X. It is computed as a distributed block-matrix product:
-baskets are cut into row blocks, each block contributes a local product, and block
-results are summed by a shuffle. No basket's pairs are enumerated as rows, the work
-grows linearly with the number of baskets, and the result is bounded by the product
-dimension. Products get dense indices from their distinct ids (the product dimension
-is a fixed, small table); baskets get contiguous indices from a distributed
-zip-with-index.
+A pair cannot be on more baskets than either of its products. So products below the
+least number of baskets are dropped first, which loses no pair, and the rest are joined
+with themselves by basket and counted with partial aggregation.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import is_settled
 from salesmart.functions.periods import DateWindow
-from salesmart.session import checkpoint_root
+from salesmart.session import stored
 from salesmart.sources.tables import SourceTables
 
-BLOCK = 1024
-
-PAIR_SCHEMA = (
-    "product_a bigint, product_b bigint, pair_invoices bigint, support double, "
-    "confidence_ab double, confidence_ba double, lift double"
-)
-
 
 def basket_items(src: SourceTables, win: DateWindow) -> DataFrame:
     """Distinct (invoice, product) of settled sale invoices delivered in the window."""
@@ -40,47 +26,24 @@ def basket_items(src: SourceTables, win: DateWindow) -> DataFrame:
     return items.join(lines, "line_id").select("invoice_id", "product_id").distinct()
 
 
-def co_occurrence(items: DataFrame) -> DataFrame:
-    """(product_a, product_b, baskets) for a ≤ b with at least one shared basket."""
-    spark = items.sparkSession
-    products = items.select("product_id").distinct()
-    products = products.withColumn("p", (F.dense_rank().over(W.orderBy("product_id")) - 1).cast("long"))
-    ids = items.select("invoice_id").distinct().rdd.map(lambda r: r.invoice_id).zipWithIndex()
-    baskets = spark.createDataFrame(ids, "invoice_id long, b long")
-    entries = items.join(products, "product_id").join(baskets, "invoice_id").select("b", "p")
-    x = CoordinateMatrix(entries.rdd.map(lambda r: MatrixEntry(r.b, r.p, 1.0))).toBlockMatrix(BLOCK, BLOCK)
-    gram = x.transpose().multiply(x).toCoordinateMatrix().entries
-    pairs = spark.createDataFrame(
-        gram.filter(lambda e: e.i <= e.j and e.value > 0.5).map(lambda e: (int(e.i), int(e.j), int(round(e.value)))),
-        "pa long, pb long, baskets long",
-    )
-    a = products.select(F.col("p").alias("pa"), F.col("product_id").alias("product_a"))
-    b = products.select(F.col("p").alias("pb"), F.col("product_id").alias("product_b"))
-    return pairs.join(F.broadcast(a), "pa").join(F.broadcast(b), "pb").select("product_a", "product_b", "baskets")
-
-
 def basket_pairs(src: SourceTables, win: DateWindow, min_invoices: int = 20) -> DataFrame:
-    items = basket_items(src, win).checkpoint()
-    n = items.select("invoice_id").distinct().count()
-    if n == 0:
-        return src.spark.createDataFrame([], PAIR_SCHEMA)
-    counts = co_occurrence(items).checkpoint()
-    single = counts.where(F.col("product_a") == F.col("product_b")).select(
-        F.col("product_a").alias("product_id"), F.col("baskets").alias("with_product")
-    )
-    pairs = counts.where((F.col("product_a") < F.col("product_b")) & (F.col("baskets") >= min_invoices))
-    sa = single.select(F.col("product_id").alias("product_a"), F.col("with_product").alias("_na"))
-    sb = single.select(F.col("product_id").alias("product_b"), F.col("with_product").alias("_nb"))
-    out = pairs.join(sa, "product_a").join(sb, "product_b")
-    support = F.col("baskets") / F.lit(float(n))
-    return out.select(
-        "product_a",
-        "product_b",
-        F.col("baskets").alias("pair_invoices"),
-        support.alias("support"),
-        (F.col("baskets") / F.col("_na")).cast("double").alias("confidence_ab"),
-        (F.col("baskets") / F.col("_nb")).cast("double").alias("confidence_ba"),
-        (support / ((F.col("_na") / F.lit(float(n))) * (F.col("_nb") / F.lit(float(n))))).alias("lift"),
+    """Pairs of products on at least ``min_invoices`` common baskets; none if there are no baskets."""
+    items = stored(basket_items(src, win), "basket-items")
+    baskets = items.select(F.count_distinct("invoice_id").cast("double").alias("baskets"))
+    single = items.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_invoices)
+    common = items.join(single, "product_id")
+    a = common.select("invoice_id", F.col("product_id").alias("product_a"))
+    b = common.select("invoice_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "invoice_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("pair_invoices"))
+    return (
+        pairs.where(F.col("pair_invoices") >= min_invoices)
+        .join(single.toDF("product_a", "n_a"), "product_a")
+        .join(single.toDF("product_b", "n_b"), "product_b")
+        .withColumn("total", F.lit(baskets.first()[0]))
+        .selectExpr(
+            "product_a", "product_b", "pair_invoices", "pair_invoices / total AS support", "pair_invoices / n_a AS confidence_ab",
+            "pair_invoices / n_b AS confidence_ba", "(pair_invoices / total) / ((n_a / total) * (n_b / total)) AS lift",
+        )
     )
 
 
@@ -91,6 +54,5 @@ def run_basket_pairs(
     win_end: date | None = None,
     min_invoices: int = 20,
 ) -> DataFrame:
-    checkpoint_root(spark)
     src = SourceTables(spark, location)
     return basket_pairs(src, src.window(win_start, win_end), min_invoices)

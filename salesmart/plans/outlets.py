@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import MONEY_SUM, is_settled
 from salesmart.functions.ranking import count_below
+from salesmart.operators.components import connected_components
 from salesmart.plans.documents import line_totals
-from salesmart.session import checkpoint_root
 from salesmart.sources.tables import SourceTables
 
 
@@ -144,37 +144,8 @@ def _star_links(members: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest node id of each node's component, by minimum-label propagation.
-
-    ``nodes`` has ``id``; ``edges`` has ``a``, ``b``. Every round, each node takes the
-    smallest label among itself and its neighbours, then the label of its label
-    (pointer jumping, which shortens long chains); rounds repeat until no label
-    changes. Labels are checkpointed to the shared folder so lineage stays one round deep.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    while True:
-        offered = both.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
-        best = best.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        )
-        best = best.checkpoint()
-        changed = best.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = best
-        if changed == 0:
-            break
-    return labels
-
-
 def duplicate_outlet_groups(src: SourceTables) -> DataFrame:
     """Outlet records likely to be one shop, grouped transitively; groups of two or more."""
-    checkpoint_root(src.spark)
     outlets = src.outlets.select("customer_id", "distribution_id", "outlet_name").where(
         F.col("customer_id").isNotNull()
     )
@@ -189,8 +160,7 @@ def duplicate_outlet_groups(src: SourceTables) -> DataFrame:
     ).select("customer_id", lat.alias("lat"), lon.alias("lon")).distinct()
     placed = placed.join(outlets.select("customer_id"), "customer_id", "left_semi")
     edges = _star_links(by_name, ["distribution_id", "name"]).unionByName(_star_links(placed, ["lat", "lon"]))
-    nodes = outlets.select(F.col("customer_id").alias("id")).distinct()
-    labels = connected_components(nodes, edges)
+    labels = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
     sized = labels.join(sizes, "label")
     return sized.select(
@@ -199,11 +169,9 @@ def duplicate_outlet_groups(src: SourceTables) -> DataFrame:
 
 
 def outlet_features(src: SourceTables, as_of: date) -> DataFrame:
-    """Buying behaviour per outlet over the year before ``as_of``: recency, frequency, value, mix."""
-    base = activity(src, as_of - timedelta(days=365), as_of)
-    h = _settled_invoices(src).where(
-        (F.col("delivery_date") < F.lit(as_of)) & (F.col("delivery_date") >= F.lit(as_of - timedelta(days=365)))
-    ).select("invoice_id", "customer_id")
+    """Buying behaviour per outlet before ``as_of``: recency, frequency, value, mix."""
+    base = activity(src, None, as_of)
+    h = _settled_invoices(src).where(F.col("delivery_date") < F.lit(as_of)).select("invoice_id", "customer_id")
     lines = src.invoice_lines.select("line_id", "invoice_id").join(h, "invoice_id")
     products = src.dimension("products").select("product_id", "brand", "category")
     items = src.invoice_batches.select("line_id", "product_id").join(lines, "line_id").join(products, "product_id")

@@ -6,7 +6,7 @@ booker), so per-series windows hold at most one row per month of history.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -47,27 +47,28 @@ def monthly_pieces(src: SourceTables, win: DateWindow) -> DataFrame:
     )
 
 
-def forecast_next_month(series: DataFrame, keys: list[str], history: int = 6) -> DataFrame:
-    """Least-squares linear trend over each series' last ``history`` months, one step ahead.
+def forecast_next_month(series: DataFrame, keys: list[str], fade: float = 0.8) -> DataFrame:
+    """Weighted linear trend over each series' whole history, one step ahead.
 
-    With a single month of history the forecast is that month; forecasts are never
-    negative. ``series`` has ``keys``, month index ``m`` and ``pieces``.
+    A month weighs ``fade`` times the month after it. With a single month of history the
+    forecast is that month; forecasts are never negative. ``series`` has ``keys``, month
+    index ``m`` and ``pieces``.
     """
     end = series.agg(F.max("m")).first()[0]
     if end is None:
         return series.select(*keys).limit(0)
-    recent = series.where(F.col("m") > end - history)
-    x, y = F.col("m").cast("double"), F.col("pieces").cast("double")
-    fit = recent.groupBy(*keys).agg(
+    x, y = F.col("m") - F.lit(float(end + 1)), F.col("pieces").cast("double")
+    w = F.pow(F.lit(fade), -x)
+    sums = {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y}
+    fit = series.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("history_months"),
         F.avg(y).alias("mean_pieces"),
-        F.regr_slope(y, x).alias("trend_per_month"),
-        F.regr_intercept(y, x).alias("_intercept"),
         F.max_by("pieces", "m").alias("last_month_pieces"),
+        *(F.sum(v).alias(f"_{k}") for k, v in sums.items()),
     )
-    target = float(end + 1)
-    trend = F.col("_intercept") + F.col("trend_per_month") * F.lit(target)
-    forecast = F.coalesce(trend, F.col("mean_pieces"))
+    several = F.col("history_months") > 1
+    trend = F.when(several, F.expr("(_w * _wxy - _wx * _wy) / (_w * _wxx - _wx * _wx)")).otherwise(F.lit(0.0))
+    fit = fit.withColumn("trend_per_month", trend)
     return fit.select(
         *keys,
         F.lit((end + 1) // 12).cast("int").alias("forecast_year"),
@@ -75,13 +76,16 @@ def forecast_next_month(series: DataFrame, keys: list[str], history: int = 6) ->
         F.col("history_months").cast("int"),
         F.col("last_month_pieces").cast("bigint"),
         "mean_pieces",
-        F.coalesce("trend_per_month", F.lit(0.0)).alias("trend_per_month"),
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_pieces"),
+        "trend_per_month",
+        F.greatest(F.expr("(_wy - trend_per_month * _wx) / _w"), F.lit(0.0)).alias("forecast_pieces"),
     )
 
 
-def demand_forecast_sku(src: SourceTables, win: DateWindow, history: int = 6) -> DataFrame:
-    return forecast_next_month(monthly_pieces(src, win), ["product_id", "distribution_id"], history)
+def demand_forecast_sku(src: SourceTables, win: DateWindow) -> DataFrame:
+    """Pieces per product and distributor in the month after the last complete one of ``win``."""
+    last_day = (win.end + timedelta(days=1)).day == 1
+    complete = win if last_day else DateWindow(win.start, win.end.replace(day=1) - timedelta(days=1))
+    return forecast_next_month(monthly_pieces(src, complete), ["product_id", "distribution_id"])
 
 
 # Incentive slabs: (lowest achievement of target, share of the month's net paid out).

@@ -18,9 +18,6 @@ from salesmart.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
 DEFAULT_PATH_TEMPLATE = "{location}/{name}.parquet"
 
-# Largest dimension, in rows, that is shipped to every executor instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it under another type."""
@@ -72,16 +69,13 @@ class SourceTables:
         location: str,
         path_template: str = DEFAULT_PATH_TEMPLATE,
         validate: bool = True,
-        broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
         frames: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.location = location
         self.path_template = path_template
         self.validate = validate
-        self.broadcast_row_limit = broadcast_row_limit
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._small: dict[str, bool] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], **kw) -> SourceTables:
@@ -102,16 +96,9 @@ class SourceTables:
             return self.table(name)
         raise AttributeError(name)
 
-    def is_small(self, name: str) -> bool:
-        """Whether a table's row count is within the broadcast bound (counted once)."""
-        if name not in self._small:
-            self._small[name] = self.table(name).count() <= self.broadcast_row_limit
-        return self._small[name]
-
     def dimension(self, name: str) -> DataFrame:
-        """A dimension table, marked for broadcast when its counted size allows it."""
-        df = self.table(name)
-        return F.broadcast(df) if self.is_small(name) else df
+        """A dimension table. Spark sees its size and picks the join."""
+        return self.table(name)
 
     def business_dates(self) -> DateWindow:
         """Earliest and latest business date: sale delivery dates and return invoice dates."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import prorated, prorated_sql
 from salesmart.functions.ranking import count_below, hashed_uniform, sample_exact
-from salesmart.plans.outlets import connected_components
 from salesmart.plans.planning import forecast_next_month
 
 
@@ -42,45 +41,14 @@ def test_sample_exact_draws_the_wanted_count_per_stratum(spark):
     assert {r.id for r in again} == {r.id for r in drawn}
 
 
-def _components(nodes, edges):
-    parent = {n: n for n in nodes}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in edges:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    groups = {}
-    for n in nodes:
-        groups.setdefault(find(n), []).append(n)
-    return {n: min(g) for g in groups.values() for n in g}
-
-
-def test_connected_components_match_union_find(spark):
-    rng = random.Random(9)
-    nodes = list(range(200))
-    edges = [(rng.randrange(200), rng.randrange(200)) for _ in range(120)]
-    edges += [(i, i + 1) for i in range(150, 199)]  # a long chain
-    got = connected_components(
-        spark.createDataFrame([(n,) for n in nodes], "id long"),
-        spark.createDataFrame(edges, "a long, b long"),
-    ).collect()
-    assert {r.id: r.label for r in got} == _components(nodes, edges)
-
-
 def test_forecast_follows_a_linear_trend_and_holds_out_the_last_month(spark):
     # Series 1 grows by 10 a month; series 2 is flat; series 3 has one month.
     rows = [(1, m, 100 + 10 * m) for m in range(24, 36)] + [(2, m, 50) for m in range(24, 36)] + [(3, 35, 8)]
     series = spark.createDataFrame(rows, "k long, m int, pieces long")
-    out = {r.k: r for r in forecast_next_month(series, ["k"], history=6).collect()}
+    out = {r.k: r for r in forecast_next_month(series, ["k"]).collect()}
     assert abs(out[1].forecast_pieces - 460) < 1e-6 and abs(out[2].forecast_pieces - 50) < 1e-6
     assert out[3].forecast_pieces == 8 and out[1].forecast_month == 1 and out[1].forecast_year == 3
-    held_out = forecast_next_month(series.where("m < 35"), ["k"], history=6)
+    held_out = forecast_next_month(series.where("m < 35"), ["k"])
     err = {r.k: abs(r.forecast_pieces - dict(((k, m), p) for k, m, p in rows)[(r.k, 35)])
            for r in held_out.where("k <> 3").collect()}
     assert max(err.values()) < 1e-6

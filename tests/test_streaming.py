@@ -58,12 +58,14 @@ def test_promo_spend_keeps_totals_across_restarts(spark):
     feed = tempfile.mkdtemp(prefix="feed-")
     root = tempfile.mkdtemp(prefix="spend-")
     _arrive(src, feed, first=True)
-    PromoSpendStream(spark, root).run(feed, src.promotions, file_glob=None)
+    PromoSpendStream(spark, root).run(feed, file_glob=None)
     _arrive(src, feed, first=False)
     restarted = PromoSpendStream(spark, root)
-    restarted.run(feed, src.promotions, file_glob=None)
-    restarted.run(feed, src.promotions, file_glob=None)
-    assert_same_bag(restarted.current(), duck(data_dir("sf0.001")), STREAM_PROMO_SPEND_SQL)
+    restarted.run(feed, file_glob=None)
+    restarted.run(feed, file_glob=None)
+    assert_same_bag(restarted.current(src.promotions), duck(data_dir("sf0.001")), STREAM_PROMO_SPEND_SQL)
+    retagged = restarted.current(src.promotions.withColumn("tag_name", F.lit("new")))
+    assert retagged.count() == retagged.select("promotion_id", "doc_type").distinct().count() == restarted.current(src.promotions).count()
 
 
 def test_daily_net_splits_late_uploads_and_survives_restarts(spark):
