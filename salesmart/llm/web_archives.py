@@ -28,6 +28,7 @@ from salesmart.session import fresh_folder, stored
 LEAST_REPEATED_BYTES = 1000
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+READ_BYTES = 1 << 26
 #: Magic numbers of the seekable format: the frame that readers skip, and the end of the table.
 SKIPPED, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id bigint, record_id string, bundle string, frame int, start bigint, length bigint"
@@ -191,9 +192,13 @@ def _read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """The records that ``index`` names, one row each, with each frame unpacked once."""
+    """The records that ``index`` names, one row each, with each frame unpacked once.
+
+    The index says little of the work behind it, so the number of tasks follows the records' bytes.
+    """
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
     frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "length")).alias("places"))
-    return frames.sortWithinPartitions("bundle", "frame").mapInArrow(_read_frames, RECORDS)
+    return frames.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame").mapInArrow(_read_frames, RECORDS)
 
 
 def run_web_archives(spark: SparkSession, location: str) -> DataFrame:
