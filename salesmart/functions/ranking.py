@@ -22,6 +22,11 @@ def count_below(
 
     NULL values get NULL and are not counted.
     """
+    return df.join(rows_below(df, value, out, ranges, descending), value, "left").select(*df.columns, out)
+
+
+def rows_below(df: DataFrame, value: str, out: str, ranges: int = 512, descending: bool = False) -> DataFrame:
+    """Each distinct ``value`` with the number of rows that ``count_below`` states for it."""
     key = "_rank_key"
     base = df.withColumn(key, -F.col(value) if descending else F.col(value))
     counts = base.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -41,9 +46,9 @@ def count_below(
     inside = W.partitionBy("_range").orderBy(key).rowsBetween(W.unboundedPreceding, -1)
     below = counts.withColumn("_within", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
     below = below.join(F.broadcast(offsets), "_range").select(
-        key, (F.col("_offset") + F.col("_within")).cast("bigint").alias(out)
+        (-F.col(key) if descending else F.col(key)).alias(value), (F.col("_offset") + F.col("_within")).cast("bigint").alias(out)
     )
-    return base.join(below, key, "left").drop(key)
+    return below
 
 
 def hashed_uniform(seed: int, *cols: str) -> Column:

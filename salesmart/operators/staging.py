@@ -131,13 +131,26 @@ def _wide_buckets(tagged: DataFrame, key: str) -> DataFrame:
             f"AS `{doc}_{c}`"
             for c in CATEGORY_COLUMNS
         ]
-    return tagged.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.expr(m) for m in measures])
+    return tagged.groupBy(key).agg(*[F.expr(m) for m in measures])
 
 
-def promotion_buckets(src: SourceTables) -> PromotionBuckets:
-    """Buckets aggregated once for sales and returns alike, so one build scans promotions once."""
+def promotion_buckets(src: SourceTables, win: DateWindow) -> PromotionBuckets:
+    """Buckets of the window's lines and batches, aggregated once for sales and returns alike.
+
+    Applications are cut to the window's documents before they are summed, so a load of
+    one month never aggregates the promotions of all others.
+    """
+    sales = src.invoice_headers.where(win.contains("delivery_date")).select("invoice_id")
+    returns = src.return_headers.where(win.contains("invoice_date")).select("invoice_id")
+    sale_lines = src.invoice_lines.where(above_noise("net_amount")).select("line_id", "invoice_id")
+    sale_lines = sale_lines.join(sales, "invoice_id", "left_semi").select("line_id")
+    return_lines = src.return_lines.select("line_id", "invoice_id").join(returns, "invoice_id", "left_semi").select("line_id")
+    sold = src.invoice_batches.select("line_id", "batch_id").join(sale_lines, "line_id", "left_semi")
+    returned = src.return_batches.select("line_id", "batch_id").join(return_lines, "line_id", "left_semi")
     tagged = tagged_applications(src)
-    return PromotionBuckets(_wide_buckets(tagged, "line_id"), _wide_buckets(tagged, "batch_id"))
+    of_lines = tagged.join(sale_lines.union(return_lines), "line_id", "left_semi")
+    of_batches = tagged.join(sold.union(returned).select("batch_id"), "batch_id", "left_semi")
+    return PromotionBuckets(_wide_buckets(of_lines, "line_id"), _wide_buckets(of_batches, "batch_id"))
 
 
 def _stage_batches(
@@ -191,7 +204,7 @@ def staged_sale_rows(
 ) -> DataFrame:
     """Sold batches as ``stage_sales`` stages them, keeping ``line_id`` and ``batch_id``."""
     lines = src.invoice_lines.where(above_noise("net_amount"))
-    buckets = buckets or promotion_buckets(src)
+    buckets = buckets or promotion_buckets(src, win)
     return _stage_batches(_sale_headers(src, win), lines, src.invoice_batches, buckets, "sale")
 
 
@@ -210,7 +223,7 @@ def stage_matched_returns(
     headers = src.return_headers.where(
         F.col("sale_invoice_id").isNotNull() & win.contains("invoice_date")
     )
-    buckets = buckets or promotion_buckets(src)
+    buckets = buckets or promotion_buckets(src, win)
     rows = _stage_batches(_return_headers(headers), src.return_lines, src.return_batches, buckets, "return")
     rows = _negate(rows.drop("line_id", "batch_id"), NEGATED_BATCH_COLUMNS)
     return conform(rows.withColumn("txn_type", F.lit("Return")), STAGING_SCHEMA)
@@ -248,7 +261,7 @@ def stage_unmatched_returns(src: SourceTables, win: DateWindow) -> DataFrame:
 
 def build_staging(src: SourceTables, win: DateWindow) -> DataFrame:
     """All three branches for the window, stacked with repeats kept, in the 55-column shape."""
-    buckets = promotion_buckets(src)
+    buckets = promotion_buckets(src, win)
     return (
         stage_sales(src, win, buckets)
         .unionByName(stage_matched_returns(src, win, buckets))

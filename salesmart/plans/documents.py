@@ -275,28 +275,26 @@ def discount_outliers(src: SourceTables, win: DateWindow, sigmas: float = 3.0) -
 def promotion_effectiveness(src: SourceTables, win: DateWindow) -> DataFrame:
     """Applications, discount, free units, reach and promoted line value per promotion and month."""
     apps = src.promo_applications.where(F.col("doc_type") == "sale")
-    batch_line = src.invoice_batches.select("batch_id", F.col("line_id").alias("_batch_line"))
-    apps = apps.join(batch_line, "batch_id", "left").withColumn(
-        "_line", F.coalesce(F.col("line_id"), F.col("_batch_line"))
+    measures = ["promotion_id", "total_discount", "free_sku_quantity"]
+    of_lines = apps.where(F.col("line_id").isNotNull()).select("line_id", *measures)
+    of_batches = apps.where(F.col("line_id").isNull()).select("batch_id", *measures)
+    of_batches = of_batches.join(src.invoice_batches.select("batch_id", "line_id"), "batch_id").select("line_id", *measures)
+    per_line = of_lines.union(of_batches).groupBy("line_id", "promotion_id").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.sum("total_discount").alias("discount"),
+        F.sum("free_sku_quantity").alias("free"),
     )
     h = src.invoice_headers.where(win.contains("delivery_date")).select(
         "invoice_id", "customer_id", *[v.alias(k) for k, v in _ym().items()]
     )
-    lines = src.invoice_lines.select(F.col("line_id").alias("_line"), "invoice_id", F.col("net_amount").alias("_line_net"))
-    rows = apps.join(lines, "_line").join(h, "invoice_id")
-    keys = ["promotion_id", "year", "month"]
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("applications"),
-        F.coalesce(F.sum("total_discount"), F.lit(0)).cast(MONEY_SUM).alias("total_discount"),
-        F.coalesce(F.sum("free_sku_quantity"), F.lit(0)).cast(MONEY_SUM).alias("free_units"),
-        F.count_distinct("_line").alias("lines"),
+    lines = src.invoice_lines.select("line_id", "invoice_id", "net_amount").join(h, "invoice_id")
+    return per_line.join(lines, "line_id").groupBy("promotion_id", "year", "month").agg(
+        F.sum("applications").alias("applications"),
+        F.coalesce(F.sum("discount"), F.lit(0)).cast(MONEY_SUM).alias("total_discount"),
+        F.coalesce(F.sum("free"), F.lit(0)).cast(MONEY_SUM).alias("free_units"),
+        F.count(F.lit(1)).alias("lines"),
         F.count_distinct("customer_id").alias("outlets"),
-    )
-    touched = rows.select(*keys, "_line", "_line_net").dropDuplicates([*keys, "_line"])
-    net = touched.groupBy(*keys).agg(F.sum("_line_net").cast(MONEY_SUM).alias("promoted_net"))
-    net = net.select(*[F.col(c).alias("_n_" + c) for c in keys], "promoted_net")
-    return counts.join(net, [counts[c].eqNullSafe(net["_n_" + c]) for c in keys]).select(
-        *keys, "applications", "total_discount", "free_units", "lines", "outlets", "promoted_net"
+        F.sum("net_amount").cast(MONEY_SUM).alias("promoted_net"),
     )
 
 

@@ -1,6 +1,6 @@
 """Outlet analytics: activity and recency, RFM scores, churn flows, duplicate shops, clusters.
 
-Scores that compare an outlet with all others use ``count_below``, which never orders
+Scores that compare an outlet with all others use ``rows_below``, which never orders
 the whole outlet table in one task. Duplicate shops are linked through shared keys
 (normalised name within a distributor, capture location) by joining each record to the
 smallest id sharing its key, and the links are closed transitively by iterated
@@ -16,9 +16,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import MONEY_SUM, is_settled
-from salesmart.functions.ranking import count_below
+from salesmart.functions.ranking import rows_below
 from salesmart.operators.components import connected_components
 from salesmart.plans.documents import line_totals
+from salesmart.session import stored
 from salesmart.sources.tables import SourceTables
 
 
@@ -53,6 +54,7 @@ def outlet_rfm_segments(src: SourceTables, as_of: date) -> DataFrame:
     base = activity(src, as_of - timedelta(days=365), as_of).select(
         "customer_id", "days_since_last", "invoices", "net_amount"
     )
+    base = stored(base, "outlet-activity")
     n = base.count()
     if n == 0:
         return base.select(
@@ -60,9 +62,11 @@ def outlet_rfm_segments(src: SourceTables, as_of: date) -> DataFrame:
             *[F.lit(None).cast("int").alias(c) for c in ("recency_score", "frequency_score", "monetary_score")],
             F.lit(None).cast("string").alias("segment"),
         )
-    scored = count_below(base, "days_since_last", "_r", descending=True)
-    scored = count_below(scored, "invoices", "_f")
-    scored = count_below(scored, "net_amount", "_m")
+    scored = (
+        base.join(rows_below(base, "days_since_last", "_r", descending=True), "days_since_last")
+        .join(rows_below(base, "invoices", "_f"), "invoices")
+        .join(rows_below(base, "net_amount", "_m"), "net_amount")
+    )
 
     def score(b: str):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(b) / F.lit(n))).cast("int")

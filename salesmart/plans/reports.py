@@ -59,11 +59,18 @@ def hierarchy_rollup(src: SourceTables, win: DateWindow) -> DataFrame:
         for depth in range(1, len(cols) + 1):
             sets.append(["year", "month", *cols[:depth]])
             meaning.append((name, depth, cols[:depth]))
-    grouped = rows.groupingSets(sets, "year", "month", *levels).agg(
-        F.sum("net_amount").cast(MONEY_SUM).alias("total_net_amount"),
-        F.sum(row_cases()).cast("bigint").alias("cases"),
-        F.sum(row_kg()).cast("decimal(29,6)").alias("total_kg"),
-        F.sum(z("total_bill_discount") + z("other_discount")).cast(MONEY_SUM).alias("total_discount"),
+    # Rows are summed per invoice first, so that the grouping sets multiply far fewer of them.
+    per_invoice = rows.groupBy("year", "month", *levels, "invoice_code", "customer_id").agg(
+        F.sum("net_amount").alias("net"),
+        F.sum(row_cases()).alias("cases"),
+        F.sum(row_kg()).alias("kg"),
+        F.sum(z("total_bill_discount") + z("other_discount")).alias("discount"),
+    )
+    grouped = per_invoice.groupingSets(sets, "year", "month", *levels).agg(
+        F.sum("net").cast(MONEY_SUM).alias("total_net_amount"),
+        F.sum("cases").cast("bigint").alias("cases"),
+        F.sum("kg").cast("decimal(29,6)").alias("total_kg"),
+        F.sum("discount").cast(MONEY_SUM).alias("total_discount"),
         F.count_distinct("invoice_code").alias("invoice_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.grouping_id("year", "month", *levels).alias("_gid"),

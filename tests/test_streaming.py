@@ -73,11 +73,11 @@ def test_daily_net_splits_late_uploads_and_survives_restarts(spark):
     feed = tempfile.mkdtemp(prefix="feed-")
     root = tempfile.mkdtemp(prefix="daily-")
     _arrive(src, feed, first=True)
-    DailyNetStream(spark, root).run(feed, src.invoice_lines, file_glob=None)
+    DailyNetStream(spark, root).run(feed, file_glob=None)
     _arrive(src, feed, first=False)
     stream = DailyNetStream(spark, root)
-    stream.run(feed, src.invoice_lines, file_glob=None)
-    stream.run(feed, src.invoice_lines, file_glob=None)
-    assert_same_bag(stream.daily().drop("final"), duck(data_dir("sf0.001")), STREAM_DAILY_NET_SQL)
+    stream.run(feed, file_glob=None)
+    stream.run(feed, file_glob=None)
+    assert_same_bag(stream.daily(src.invoice_lines).drop("final"), duck(data_dir("sf0.001")), STREAM_DAILY_NET_SQL)
     late_ids = [r.invoice_id for r in stream.late().collect()]
     assert len(late_ids) == len(set(late_ids)) > 0
