@@ -217,6 +217,55 @@ def outlet_clusters(src: SourceTables, as_of: date, k: int = 5, seed: int = 11)
     )
 
 
+CHURN_DAYS, ACTIVE_DAYS = 60, 90
+
+
+def _churn_features(src: SourceTables, days: list[date], before: date) -> DataFrame:
+    """Active outlets as seen on each of ``days``, and whether they bought in the 60 days from then."""
+    bought = _settled_invoices(src).where((F.col("delivery_date") < F.lit(before)) & F.col("customer_id").isNotNull())
+    seen = bought.select("customer_id", "delivery_date", F.explode(F.array(*map(F.lit, days))).alias("day"))
+    ago = F.datediff("day", "delivery_date")
+    out = seen.withColumn("ago", ago).groupBy("customer_id", "day").agg(
+        F.min(F.when(F.col("ago") > 0, F.col("ago"))).alias("days_since_last"),
+        F.count(F.when(F.col("ago") > 0, 1)).alias("invoices"),
+        F.count(F.when(F.col("ago").between(1, ACTIVE_DAYS), 1)).alias("recent"),
+        F.count(F.when(F.col("ago").between(1 - CHURN_DAYS, 0), 1)).alias("later"),
+    )
+    return out.where(F.col("days_since_last") <= ACTIVE_DAYS).select(
+        "*",
+        F.expr("CAST(later = 0 AS double)").alias("label"),
+        F.expr("ln(1D + days_since_last)").alias("f_last"),
+        F.expr("ln(1D + invoices)").alias("f_all"),
+        F.expr("ln(1D + recent)").alias("f_recent"),
+        F.expr(f"days_since_last * recent / {ACTIVE_DAYS}D").alias("f_overdue"),
+    )
+
+
+def outlet_churn_risk(src: SourceTables, as_of: date) -> DataFrame:
+    """Probability that each outlet active in the last 90 days buys nothing in the next 60.
+
+    A logistic regression learns from the same outlets at three earlier dates whose
+    following 60 days are over. If all or none of them stopped buying, or there is no such
+    history, every outlet gets the smoothed share that stopped.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    past = [as_of - timedelta(days=CHURN_DAYS + 30 * i) for i in range(3)]
+    inputs = VectorAssembler(inputCols=["f_last", "f_all", "f_recent", "f_overdue"], outputCol="features")
+    known = stored(_churn_features(src, past, as_of), "churn-history")
+    now = _churn_features(src, [as_of], as_of)
+    n, lost = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if 0 < lost < n:
+        model = LogisticRegression(regParam=0.001).fit(inputs.transform(known))
+        now = model.transform(inputs.transform(now))
+        risk = vector_to_array("probability")[1]
+    else:
+        risk = F.lit((lost + 1) / (n + 2))
+    return now.select("customer_id", "days_since_last", "invoices", risk.alias("churn_probability"))
+
+
 def _as_of(src: SourceTables, as_of: date | None) -> date:
     return as_of or src.business_dates().end + timedelta(days=1)
 
@@ -242,3 +291,8 @@ def run_duplicate_outlet_groups(spark: SparkSession, location: str) -> DataFrame
 def run_outlet_clusters(spark: SparkSession, location: str, as_of: date | None = None, k: int = 5) -> DataFrame:
     src = SourceTables(spark, location)
     return outlet_clusters(src, _as_of(src, as_of), k=k)
+
+
+def run_outlet_churn_risk(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    src = SourceTables(spark, location)
+    return outlet_churn_risk(src, _as_of(src, as_of))

@@ -9,16 +9,15 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import MONEY_SUM, above_noise, is_settled
+from salesmart.functions.columns import MONEY_SUM, is_settled
 from salesmart.functions.periods import DateWindow
+from salesmart.operators.staging import build_staging, reportable_rows
 from salesmart.plans.documents import sold_batches
 from salesmart.sources.tables import SourceTables
 
 
-
 def _month_index():
     return F.year("delivery_date") * 12 + F.month("delivery_date") - 1
 
@@ -88,61 +87,41 @@ def demand_forecast_sku(src: SourceTables, win: DateWindow) -> DataFrame:
     return forecast_next_month(monthly_pieces(src, complete), ["product_id", "distribution_id"])
 
 
-# Incentive slabs: (lowest achievement of target, share of the month's net paid out).
-INCENTIVE_SLABS: tuple[tuple[float, float], ...] = ((1.2, 0.03), (1.0, 0.02), (0.8, 0.01))
-# Paid to an order booker with no earlier months to set a target from.
-FIRST_MONTH_RATE = 0.01
-
+def incentive_calculation(src: SourceTables, win: DateWindow) -> DataFrame:
+    """Monthly incentive per order booker: net sales after returns against the month's targets.
 
-def incentive_calculation(
-    src: SourceTables,
-    win: DateWindow,
-    slabs: tuple[tuple[float, float], ...] = INCENTIVE_SLABS,
-    first_month_rate: float = FIRST_MONTH_RATE,
-) -> DataFrame:
-    """Monthly incentive per order booker from settled sales against a trailing target.
-
-    Net sales are the sold batches of settled invoices on lines above the noise
-    threshold. The target is the mean net of the three preceding calendar months
-    (months without sales count as 0); the payout rate is the highest slab whose
-    achievement the booker reached.
+    A booker's targets for a month add up. The payout rate is that of the highest slab
+    whose achievement is reached; slabs without one are drafts and pay nothing. Without a
+    target above 0 there is no achievement and no incentive.
     """
-    h = src.invoice_headers.where(win.contains("delivery_date") & is_settled()).select(
-        "invoice_id", "order_booker_id", "delivery_date"
-    )
-    lines = src.invoice_lines.where(above_noise("net_amount")).select("line_id", "invoice_id").join(h, "invoice_id")
-    b = src.invoice_batches.select("line_id", "net_amount").join(lines, "line_id")
-    bookers = src.dimension("order_bookers").select("order_booker_id", "booker_name")
-    per = b.join(bookers, "order_booker_id").groupBy("order_booker_id", "booker_name", _month_index().alias("m")).agg(
-        F.sum("net_amount").cast(MONEY_SUM).alias("net_sales")
+    month = F.trunc("delivery_date", "month").alias("month")
+    none = F.lit(None).cast(MONEY_SUM)
+    sales = reportable_rows(build_staging(src, win)).select("order_booker_id", month, "net_amount", none.alias("target_amount"))
+    first_day = F.trunc("target_month", "month")
+    months = DateWindow(win.start.replace(day=1), win.end)
+    targets = src.incentive_targets.where(months.contains(first_day)).select(
+        "order_booker_id", first_day.alias("month"), none.alias("net_amount"), "target_amount"
     )
-    trailing = W.partitionBy("order_booker_id").orderBy("m").rangeBetween(-3, -1)
-    first = F.min("m").over(W.partitionBy("order_booker_id"))
-    out = per.withColumns(
-        {
-            "_prior": F.sum("net_sales").over(trailing),
-            "_first": first,
-        }
+    per = sales.union(targets).groupBy("order_booker_id", "month").agg(
+        F.coalesce(F.sum("net_amount"), F.lit(0)).cast(MONEY_SUM).alias("net_sales"),
+        F.sum("target_amount").cast(MONEY_SUM).alias("target"),
     )
-    months_back = F.least(F.col("m") - F.col("_first"), F.lit(3))
-    target = F.when(months_back > 0, F.coalesce(F.col("_prior"), F.lit(0)) / months_back)
-    out = out.withColumn("target", target.cast(MONEY_SUM))
+    per = per.join(src.order_bookers.select("order_booker_id", "booker_name"), "order_booker_id")
+    slabs = src.incentive_slabs.where("min_achievement IS NOT NULL AND payout_rate IS NOT NULL")
+    steps = slabs.agg(F.sort_array(F.collect_list(F.struct("min_achievement", "payout_rate")))).scalar()
     achievement = F.when(F.col("target") > 0, F.col("net_sales").cast("double") / F.col("target").cast("double"))
-    rate = F.when(F.col("target").isNull(), F.lit(first_month_rate))
-    for low, r in slabs:
-        rate = rate.when(achievement >= low, F.lit(r))
-    rate = rate.otherwise(F.lit(0.0))
-    out = out.withColumns({"achievement": achievement, "incentive_rate": rate})
-    return out.select(
+    out = per.withColumns({"achievement": achievement, "steps": steps})
+    rate = F.expr("coalesce(try_element_at(filter(steps, s -> s.min_achievement <= achievement), -1).payout_rate, 0)")
+    return out.withColumn("incentive_rate", rate).select(
         "order_booker_id",
         "booker_name",
-        (F.floor(F.col("m") / 12)).cast("int").alias("year"),
-        (F.col("m") % 12 + 1).cast("int").alias("month"),
+        F.year("month").alias("year"),
+        F.month("month").alias("month"),
         "net_sales",
         "target",
         "achievement",
         "incentive_rate",
-        (F.col("net_sales") * F.col("incentive_rate").cast("decimal(9,4)")).cast(MONEY_SUM).alias("incentive"),
+        F.greatest(F.col("net_sales") * F.col("incentive_rate"), F.lit(0)).cast(MONEY_SUM).alias("incentive"),
     )
 
 

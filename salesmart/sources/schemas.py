@@ -99,6 +99,12 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Tables that only planning jobs read; the mart loads without them.
+SOURCE_SCHEMAS |= {
+    "incentive_targets": struct("target_id bigint, order_booker_id bigint, target_month date, target_amount decimal(19,4)"),
+    "incentive_slabs": struct("slab_id bigint, min_achievement decimal(9,4), payout_rate decimal(9,4)"),
+}
+
 ITEM_COLUMNS: tuple[str, ...] = tuple(f.name for f in struct(_ITEM).fields)
 
 # The signed staging table: one row per sold batch, matched return batch or unmatched return line.
@@ -126,6 +132,12 @@ STAGING_SCHEMA = struct(
 
 STAGING_COLUMNS: tuple[str, ...] = tuple(STAGING_SCHEMA.fieldNames())
 
+# The star model's sales fact; a key of -1 stands for a missing or unknown member.
+SALES_FACT_SCHEMA = struct(
+    "delivery_date date, distribution_key bigint, customer_key bigint, order_booker_key bigint, product_key bigint, "
+    "txn_type string, pieces bigint, net_amount decimal(29,4), tax_amount decimal(29,4), total_discount decimal(29,4)"
+)
+
 _DISTRIBUTOR_KEYS = (
     "distribution_id bigint, distribution_type string, class_name string, distribution_name string, "
     "level1_name string, level2_name string, level3_name string, level4_name string, "
