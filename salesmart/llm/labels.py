@@ -23,4 +23,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
         .limit(most)
     )
     part = F.pmod(F.xxhash64(F.lit("part"), "picked"), F.lit(4)).cast("int")
-    return docs.join(F.broadcast(picked), F.col("doc_id") == F.col("picked")).select("text", "label", part.alias("part"))
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(picked), F.col("doc_id") == F.col("picked")).select("text", "label", part.alias("part"))

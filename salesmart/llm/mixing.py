@@ -123,10 +123,14 @@ def mix_sources(
 
 
 def keep_mixed(docs: DataFrame) -> DataFrame:
-    """The documents that the mix uses, with ``taken`` words of each; rows without a ``doc_id`` are left out."""
+    """The documents that the mix uses, with ``taken`` words of each; rows without a ``doc_id`` are left out.
+
+    Rows that share a ``doc_id`` show what is taken of them together. A column ``taken`` that
+    ``docs`` has already is replaced.
+    """
     _, used = mix_sources(docs)
     taken = used.where("taken > 0").groupBy("doc_id").agg(F.sum("taken").alias("taken"))
-    return docs.join(taken, "doc_id")
+    return docs.drop("taken").join(taken, "doc_id")
 
 
 def run_source_mix(spark: SparkSession, location: str) -> DataFrame:
