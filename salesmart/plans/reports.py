@@ -254,7 +254,7 @@ def _measure_stack(df: DataFrame, source: str) -> DataFrame:
 
 
 def cross_grain_reconciliation(src: SourceTables, win: DateWindow, loaded_at: datetime) -> DataFrame:
-    """Additive totals of the four facts and of reportable staging, per month and measure."""
+    """Additive totals of the four facts and of reportable staging, per month of the window and measure; 0 if none."""
     rows = reportable_rows(build_staging(src, win))
     facts = {
         "overall": "fact_overall",
@@ -279,9 +279,11 @@ def cross_grain_reconciliation(src: SourceTables, win: DateWindow, loaded_at: da
         F.sum(z("total_bill_discount") + z("other_discount")).alias("total_discount"),
         F.sum(z("gst_value") + z("mrp_value")).alias("tax_amount"),
     )
-    out = _measure_stack(staged, "staging")
-    for short in facts:
-        out = out.join(stacks[short], ["year", "month", "measure"], "left")
+    stacks["staging"] = _measure_stack(staged, "staging")
+    measures = [(y, m, measure) for y, m in win.months() for measure in RECONCILED_MEASURES]
+    out = src.spark.createDataFrame(measures, "year int, month int, measure string")
+    for stack in stacks.values():
+        out = out.join(stack, ["year", "month", "measure"], "left")
     zero = F.lit(0).cast("decimal(38,9)")
     return out.select(
         "year",

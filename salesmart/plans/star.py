@@ -59,8 +59,7 @@ def publish_star(src: SourceTables, store: MartStore, win: DateWindow) -> DataFr
     loaded_at = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     for table, id_col, key in DIMENSIONS:
         dimension_members(src, table, id_col, key).write.parquet(f"{store.root}/{table}/loaded_at={loaded_at}")
-    store.replace_date_range(sales_fact(src, win), win, SALES_FACT)
-    return store.read(SALES_FACT).where(win.contains("delivery_date"))
+    return store.replace_date_range(sales_fact(src, win), win, SALES_FACT)
 
 
 def run_star_schema(

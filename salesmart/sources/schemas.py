@@ -138,6 +138,12 @@ SALES_FACT_SCHEMA = struct(
     "txn_type string, pieces bigint, net_amount decimal(29,4), tax_amount decimal(29,4), total_discount decimal(29,4)"
 )
 
+# What each daily refresh showed, beside what all uploads give now.
+REPORTED_SCHEMA = struct(
+    "run_date date, distribution_id bigint, reported_net decimal(29,4), current_net decimal(29,4), "
+    "reported_invoices bigint, current_invoices bigint"
+)
+
 _DISTRIBUTOR_KEYS = (
     "distribution_id bigint, distribution_type string, class_name string, distribution_name string, "
     "level1_name string, level2_name string, level3_name string, level4_name string, "
