@@ -7,8 +7,13 @@ table whether a dimension may be broadcast, by counting its rows against a bound
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +65,43 @@ def read_source(
     return spark.read.schema(schema).parquet(path)
 
 
+def _columns_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Column names in the footer of each ``file``."""
+    for batch in batches:
+        columns = []
+        for uri in batch["file"].to_pylist():
+            files, path = FileSystem.from_uri(uri)
+            with files.open_input_file(path) as opened:
+                columns.append(pq.ParquetFile(opened).schema_arrow.names)
+        yield pa.RecordBatch.from_arrays([batch["name"], batch["file"], pa.array(columns, pa.list_(pa.string()))], ["name", "file", "columns"])
+
+
+def check_files(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Raises if a file of a table lacks a declared column or stores it under another type than the table's first file.
+
+    Spark compares the types of all files by merging their schemas. That doesn't show missing
+    columns, so tasks read the footers for them; Arrow must know the store that holds the files.
+    Tables of one file are left out, since reading them checks that file.
+    """
+    files = {name: found for name, df in tables.items() if len(found := df.inputFiles()) > 1}
+    if not files:
+        return
+    for name, found in files.items():
+        try:
+            merged = spark.read.option("mergeSchema", "true").parquet(*found).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise SchemaMismatch(f"{name}: files store a column under different types") from error
+        check_schema(name, merged, SOURCE_SCHEMAS[name])
+    listed = spark.createDataFrame([(name, file) for name, found in files.items() for file in found], "name string, file string")
+    declared = spark.createDataFrame([(name, SOURCE_SCHEMAS[name].fieldNames()) for name in files], "name string, declared array<string>")
+    footers = listed.mapInArrow(_columns_of_files, "name string, file string, columns array<string>").join(F.broadcast(declared), "name")
+    lacking = footers.select("name", "file", F.array_except("declared", "columns").alias("missing")).where(F.size("missing") > 0)
+    if problems := lacking.orderBy("name", "file").take(5):
+        raise SchemaMismatch("; ".join(f"{r.name}: missing column {', '.join(r.missing)} in {r.file}" for r in problems))
+
+
 class SourceTables:
     """Lazy, memoised access to the twelve source tables of one location."""
 
@@ -118,7 +160,12 @@ class SourceTables:
 
 
 def load_sources(src: SourceTables) -> DataFrame:
-    """One row per source table with the number of rows read, repeats included."""
+    """One row per source table with the number of rows read, repeats included.
+
+    Every file of every table must hold the declared columns, or the load fails.
+    """
+    if src.location:
+        check_files(src.spark, {name: src.table(name) for name in SOURCE_TABLES})
     counts = None
     for name in SOURCE_TABLES:
         one = src.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
