@@ -17,7 +17,7 @@ def first_arrival():
     """Which rows arrive first: headers, lines and batches are split on different keys,
     so children often arrive before their parents and the other way round."""
     return {
-        "invoice_headers": F.col("invoice_id") % 2 == 0,
+        "invoice_headers": F.col("invoice_id") % 3 == 0,
         "invoice_lines": F.col("line_id") % 3 == 0,
         "invoice_batches": F.col("batch_id") % 2 == 1,
         "return_headers": F.col("invoice_id") % 2 == 1,
@@ -73,11 +73,18 @@ def test_daily_net_splits_late_uploads_and_survives_restarts(spark):
     feed = tempfile.mkdtemp(prefix="feed-")
     root = tempfile.mkdtemp(prefix="daily-")
     _arrive(src, feed, first=True)
-    DailyNetStream(spark, root).run(feed, file_glob=None)
+    early = DailyNetStream(spark, root)
+    early.run(feed, file_glob=None)
+    # Days made final here gain invoices from the second arrival.
+    assert early.daily(src.invoice_lines).where("final").count() > 0
     _arrive(src, feed, first=False)
     stream = DailyNetStream(spark, root)
     stream.run(feed, file_glob=None)
     stream.run(feed, file_glob=None)
     assert_same_bag(stream.daily(src.invoice_lines).drop("final"), duck(data_dir("sf0.001")), STREAM_DAILY_NET_SQL)
+    fixed = stream.final()
+    assert bag(fixed.collect(), fixed.columns) == bag(
+        stream.daily(src.invoice_lines.limit(0)).where("final AND invoices > 0").collect(), fixed.columns
+    )
     late_ids = [r.invoice_id for r in stream.late().collect()]
     assert len(late_ids) == len(set(late_ids)) > 0
