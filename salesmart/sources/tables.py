@@ -70,7 +70,8 @@ def _columns_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         columns = []
         for uri in batch["file"].to_pylist():
-            files, path = FileSystem.from_uri(uri)
+            # Hadoop's name for S3 is s3a, Arrow's is s3.
+            files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
             with files.open_input_file(path) as opened:
                 columns.append(pq.ParquetFile(opened).schema_arrow.names)
         yield pa.RecordBatch.from_arrays([batch["name"], batch["file"], pa.array(columns, pa.list_(pa.string()))], ["name", "file", "columns"])
