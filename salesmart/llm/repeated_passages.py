@@ -1,10 +1,12 @@
 """Finds and cuts passages that repeat across documents, by content-defined chunks.
 
-A gear hash rolls over the text, and a chunk ends at each word where it is lower than at
-the words around. That depends on nearby bytes alone, so a passage is cut alike wherever
-it stands, and an insertion moves no later border. Chunks are matched by digest. Around
-chunks that other documents share, all windows of the required length are matched by
-digest too; this settles exactly how far a repeat goes and whether it is long enough.
+A gear hash rolls over the text, and a chunk ends at each word where it is lowest in some
+stretch of words. That depends on nearby bytes alone, so a passage is cut alike wherever
+it stands, and an insertion moves no later border. Chunks have a fixed number of words and
+may overlap. Chunk and stretch together are no longer than the required length, so each
+repeat holds a whole chunk. Chunks are matched by digest. All windows of the required length
+around chunks that other documents share are matched by digest too; this settles exactly
+how far a repeat goes and whether it is long enough.
 
 Digests are aggregated in part before they are shuffled and joined back to their places,
 so a passage may occur in any share of the documents.
@@ -24,8 +26,8 @@ from salesmart.session import stored
 
 #: A repeat must have more than 50 words.
 LEAST_WORDS = 51
-#: A chunk ends where the hash is lowest among so many words on either side.
-REACH = 4
+#: The hash at the end of a word depends on 16 bytes, so on no more than so many words before it.
+HASHED_WORDS = 8
 GEAR = np.random.default_rng(64).integers(0, 1 << 16, 256).astype(np.uint16)
 ROWS_AT_ONCE = 100_000
 
@@ -43,30 +45,51 @@ def word_ends(text: bytes) -> np.ndarray:
     return np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 32), len(text)) if text else np.empty(0, np.int64)
 
 
-def chunk_borders(text: bytes, ends: np.ndarray) -> np.ndarray:
-    """Numbers of the words that end a chunk, rising."""
-    if len(ends) <= 2 * REACH:
+def _over_runs(pick: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """The least or greatest value of each run of ``length`` values."""
+    span = 1
+    while span < length:
+        step = min(span, length - span)
+        values = pick(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def chunk_words(least_words: int) -> int:
+    """Words of a chunk: enough that few are shared by chance, while repeats have room for a stretch."""
+    return max(1, least_words * 2 // 3)
+
+
+def chunk_borders(text: bytes, ends: np.ndarray, least_words: int = LEAST_WORDS) -> np.ndarray:
+    """Numbers of the words that end a chunk, rising: those with the lowest hash of a stretch, ties included.
+
+    A stretch takes up the words of a shortest repeat that can end a chunk inside it and
+    whose hashes don't depend on what stands before it.
+    """
+    if len(ends) < least_words:
         return np.empty(0, np.int64)
+    before = chunk_words(least_words) - 1
+    stretch = max(1, least_words - max(before, HASHED_WORDS))
     at = gear_hashes(np.frombuffer(text, np.uint8))[ends - 1]
-    middle, lowest = at[REACH:-REACH], np.ones(len(at) - 2 * REACH, bool)
-    for step in range(1, REACH + 1):
-        lowest &= (middle < at[REACH - step : len(at) - REACH - step]) & (middle < at[REACH + step : len(at) - REACH + step])
-    return np.flatnonzero(lowest) + REACH
+    lowest = np.pad(_over_runs(np.minimum, at, stretch), stretch - 1)
+    borders = np.flatnonzero(at == _over_runs(np.maximum, lowest, stretch))
+    return borders[borders >= before]
 
 
-def chunks(text: bytes, _: None = None) -> tuple[np.ndarray, list[int]]:
-    """First word and digest of each chunk between two borders."""
+def chunks(text: bytes, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, list[int]]:
+    """First word and digest of each chunk."""
     ends = word_ends(text)
-    borders = chunk_borders(text, ends)
-    cuts = ends[borders].tolist()
-    return borders[:-1] + 1, [xxh3_64_intdigest(text[a:b]) for a, b in zip(cuts, cuts[1:])]
+    borders = chunk_borders(text, ends, least_words)
+    first = borders - chunk_words(least_words) + 1
+    starts = np.append(0, ends[:-1] + 1)[first].tolist() if len(first) else []
+    return first, [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts, ends[borders].tolist())]
 
 
 def windows(text: bytes, near: np.ndarray, words: int = LEAST_WORDS) -> tuple[np.ndarray, list[int]]:
-    """First word and digest of each run of ``words`` words that reaches a chunk which starts in ``near``."""
+    """First word and digest of each run of ``words`` words that holds a whole chunk which starts in ``near``."""
     ends = word_ends(text)
     marks = np.zeros(len(ends) + 2, np.int64)
-    np.add.at(marks, np.maximum(near - words + 1, 0), 1)
+    np.add.at(marks, np.maximum(near + chunk_words(words) - words, 0), 1)
     np.add.at(marks, near + 1, -1)
     first = np.flatnonzero(marks.cumsum()[: max(0, len(ends) - words + 1)])
     starts = np.append(0, ends[:-1] + 1)[first].tolist()
@@ -118,7 +141,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
     schema = "digest bigint, id bigint, word int"
-    seeds = _shared(stored(texts.mapInArrow(_digests(chunks), schema), "chunks")).groupBy("id").agg(F.collect_set("word").alias("near"))
+    cut = _digests(lambda text, _: chunks(text, least_words))
+    seeds = _shared(stored(texts.mapInArrow(cut, schema), "chunks")).groupBy("id").agg(F.collect_set("word").alias("near"))
     around = texts.join(seeds, "id").mapInArrow(_digests(lambda text, near: windows(text, near, least_words)), schema)
     repeats = _shared(stored(around, "windows")).where("first < id")
 

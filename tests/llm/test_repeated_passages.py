@@ -60,6 +60,10 @@ def rows():
         for p in rng.sample(shared, 2):
             parts += p + fresh(rng.randrange(1, 30))
         out.append((i * 7 % 41, rng.choice([" ", "\n ", "\t"]).join(parts)))
+    # Words and short phrases said over and over, between other words.
+    for i, phrase in enumerate(("the", "buy now", "| 0", "a b c", "one two three four", "x"), 200):
+        run = (phrase.split() * 80)[: 51 + 7 * (i - 200)]
+        out += [(i + 10 * k, " ".join(fresh(5 + k) + run + fresh(9 - k))) for k in range(3)]
     return out + [(100, out[5][1]), (101, out[5][1]), (102, None), (103, ""), (104, " ".join(shared[5])), (105, "a b c")]
 
 
@@ -69,9 +73,18 @@ def test_passages_match_all_windows(spark, rows):
         assert r.first_doc_id < r.doc_id and r.words >= LEAST
         got |= {(r.doc_id, r.first_word + k) for k in range(r.words)}
     want = brute(rows)
-    # A passage hardly longer than the window may lack two chunk borders; longer ones may not be missed.
-    assert got <= want
-    assert len(want - got) < 0.05 * len(want)
+    assert got == want
+
+
+@pytest.mark.parametrize("letters", ["abcdefgh", "ab", "a"])
+def test_every_shortest_repeat_holds_a_shared_chunk(letters):
+    rng = random.Random(3)
+    fresh = lambda n: ["".join(rng.choices(letters, k=rng.randrange(1, 7))) for _ in range(n)]
+    for least in (1, 2, 9, 12, 20, LEAST):
+        for _ in range(1000):
+            passage = fresh(least)
+            one, two = (fresh(rng.randrange(1, 40)) + passage + fresh(rng.randrange(40)) for _ in range(2))
+            assert set(rp.chunks(" ".join(one).encode(), least)[1]) & set(rp.chunks(" ".join(two).encode(), least)[1])
 
 
 def test_cutting_leaves_the_rest(spark, rows):
