@@ -45,3 +45,29 @@ def test_inheritance(spark):
         ("lib/x/y/own.py", "Apache-2.0", None), ("library/b.py", "MIT", ""), ("lib/x/LICENSE", gpl_name, "lib"), (None, None, None),
     ]))
     assert lc.licence_scan(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_full_texts_and_headers(spark):
+    gnu = """#!/bin/sh
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY.
+run"""
+    texts = dict(lc.licence_texts())
+    commented = "".join(f" * {line}\n" for line in texts["BSD-2-Clause"].split("\n"))
+    # The holders and files are made up for the test.
+    cases = [(tag, f"Copyright (c) 2020 Some Body. All rights reserved.\n\n{text}") for tag, text in texts.items()] + [
+        ("GPL-3.0-or-later", gnu.format("", 3)), ("GPL-2.0-or-later", gnu.format("", 2)), ("LGPL-2.1-or-later", gnu.format("Lesser ", 2.1)),
+        ("AGPL-3.0-or-later", gnu.format("Affero ", 3)), ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\nint x;"),
+        ("MIT", "// Copyright (c) Some Body. All rights reserved. Licensed under the MIT License. See LICENSE in the project root for license information."),
+        ("BSD-2-Clause", f"/*\n{commented} */\n" + "int some_name = other_name(1);\n" * 3 + " ".join(f"name{i}" for i in range(2000))),
+        (lc.RESERVED, "Copyright Some Body.\nAll rights reserved.\nNo license is given."), (None, "You need a license to drive. Ask for permission."),
+        (None, "SPDX-License-Identifier: Unheard-Of"),
+    ]
+    files = spark.createDataFrame([(f"{i}/a.c", text) for i, (_, text) in enumerate(cases)], "path string, text string")
+    got = {int(r.path.split("/")[0]): r.licence for r in lc.licence_scan(files).collect()}
+    assert got == {i: tag for i, (tag, _) in enumerate(cases)}
