@@ -3,21 +3,25 @@
 An item with an error budget of k is cut into k + 1 pieces, so at least one piece is
 unharmed wherever the item occurs. An automaton finds all pieces of many items in one
 pass over a text. Each hit names a place for the whole item, which is then verified with
-Myers' bit-parallel edit distance. Items are read in blocks of fixed size, and a block is
-held against all documents without a shuffle.
+Myers' bit-parallel edit distance. Items are read in blocks of fixed size. Each block is held
+against all documents on its own and without a shuffle, so memory doesn't grow with the
+number of items.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from functools import cache, cached_property
 from itertools import batched
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from salesmart.session import stored
+
 ERROR_RATE = 0.1
 #: Items whose pieces are sent to all tasks together.
 BLOCK_ITEMS = 20_000
@@ -63,7 +67,7 @@ def edit_distance_within(pattern: str, text: str, most: int) -> tuple[int, int]
 
 @dataclass
 class ItemMatcher:
-    """Folded texts of benchmark items by id."""
+    """Folded texts of benchmark items by number."""
 
     items: dict[int, str]
     error_rate: float = ERROR_RATE
@@ -131,36 +135,59 @@ class ItemMatcher:
         return sorted(found)
 
 
-def _matches(matcher: ItemMatcher, text: str) -> Column:
+def item_blocks(benchmark: DataFrame) -> Iterator[dict[str, list[int | None]]]:
+    """Folded texts of items with the ids that have them, a block at a time.
+
+    A text without an id counts as an item too, and so does each text of an id that has several.
+    """
+    items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.array_sort(F.collect_set("item_id")).alias("ids"))
+    for block in batched(items.toLocalIterator(), BLOCK_ITEMS):
+        texts = defaultdict(set)
+        for text, ids in block:
+            if folded := fold(text):
+                texts[folded] |= set(ids or [None])
+        if texts:
+            yield {text: sorted(ids, key=lambda i: (i is None, i)) for text, ids in texts.items()}
+
+
+def block_matches(block: dict[str, list[int | None]], text: str = "text", error_rate: float = ERROR_RATE) -> Column:
+    """The items of a block in a text: an array of ``item_id``, ``distance`` and ``passage``."""
+    matcher, ids = ItemMatcher(dict(enumerate(block)), error_rate), list(block.values())
+
     @F.pandas_udf(MATCHES)
     def matches(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("item_id", "distance", "passage"), m)) for m in matcher.matches(t)] for t in texts])
+        return pd.Series(
+            [[{"item_id": i, "distance": d, "passage": p} for n, d, p in matcher.matches(t) for i in ids[n]] for t in texts]
+        )
 
     return matches(text)
 
 
-def benchmark_matches(benchmark: DataFrame, text: str = "text", error_rate: float = ERROR_RATE) -> Column:
-    """The benchmark items in a text: an array of ``item_id``, ``distance`` and ``passage``.
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+    """Every benchmark item in every text: ``doc_id``, ``item_id``, ``distance`` and ``passage``.
 
-    Case and the kind of white space do not matter; changed punctuation counts as errors. Items that are NULL or have no words
-    never match, nor do NULL or empty texts. An item that occurs several times is given
-    once, with its closest occurrence.
+    Case and the kind of white space do not matter; changed punctuation counts as errors.
+    Items that are NULL or have no words never match, nor do NULL or empty texts. An item that
+    occurs several times in a text is given once, with its closest occurrence. Items that
+    share an id are given each; items without an id have a NULL ``item_id``.
     """
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    found = [F.array().cast(MATCHES)]
-    for block in batched(items.toLocalIterator(), BLOCK_ITEMS):
-        matcher = ItemMatcher({r.item_id: t for r in block if (t := fold(r.text))}, error_rate)
-        found.append(_matches(matcher, text))
-    return reduce(F.concat, found)
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id bigint, distance int, passage string"
+    found = docs.sparkSession.createDataFrame([], schema)
+    for block in item_blocks(benchmark):
+        matches = docs.select("doc_id", F.explode(block_matches(block, "text", error_rate)).alias("match"))
+        found = found.unionByName(stored(matches.select("doc_id", "match.*"), "benchmark-matches"))
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.where(F.size(benchmark_matches(benchmark)) == 0)
+    """The documents that hold no benchmark item, with or without an id."""
+    for n, block in enumerate(item_blocks(benchmark)):
+        docs = (stored(docs, "uncontaminated") if n else docs).where(F.size(block_matches(block)) == 0)
+    return docs
 
 
 def run_decontamination(spark: SparkSession, location: str) -> DataFrame:
     """Every document with a benchmark item: ``doc_id``, ``item_id``, edit ``distance`` and the ``passage`` found."""
     docs = spark.read.parquet(f"{location}/documents.parquet")
     benchmark = spark.read.parquet(f"{location}/benchmark.parquet")
-    return docs.select("doc_id", F.explode(benchmark_matches(benchmark)).alias("match")).select("doc_id", "match.*")
+    return benchmark_matches(docs, benchmark)

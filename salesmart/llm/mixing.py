@@ -123,14 +123,15 @@ def mix_sources(
 
 
 def keep_mixed(docs: DataFrame) -> DataFrame:
-    """The documents that the mix uses, with ``taken`` words of each; rows without a ``doc_id`` are left out.
+    """The documents that the mix uses, with ``taken`` words of each.
 
-    Rows that share a ``doc_id`` show what is taken of them together. A column ``taken`` that
-    ``docs`` has already is replaced.
+    Rows that share both ``doc_id`` and text show what is taken of them together; a missing
+    ``doc_id`` makes no difference. A column ``taken`` that ``docs`` has already is replaced.
     """
-    _, used = mix_sources(docs)
-    taken = used.where("taken > 0").groupBy("doc_id").agg(F.sum("taken").alias("taken"))
-    return docs.drop("taken").join(taken, "doc_id")
+    own = F.struct("doc_id", F.xxhash64("text").alias("copy"))
+    _, used = mix_sources(docs.select(own.alias("doc_id"), "source", "text"))
+    taken = used.where("taken > 0").groupBy(F.col("doc_id").alias("taken from")).agg(F.sum("taken").alias("taken"))
+    return docs.drop("taken").join(taken, own.eqNullSafe(F.col("taken from"))).drop("taken from")
 
 
 def run_source_mix(spark: SparkSession, location: str) -> DataFrame:

@@ -170,31 +170,36 @@ def link_fingerprints(prints: DataFrame, distance: int = LARGEST_DISTANCE) -> Da
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, distance: int = LARGEST_DISTANCE, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document: its id, ``fingerprint`` in hex and ``component_id``.
-
-    ``component_id`` is the smallest id that links of at most ``distance`` differing bits
-    reach, the document's own included. Texts that are NULL or have no words get
-    fingerprint 0 and link like any other. Repeated rows give repeated rows; a NULL id is
-    kept but never names a group that has another id. An empty table gives no rows.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """``docs`` with ``id`` and ``text``: each row's other columns, its ``print`` and ``component``, and the component's smallest id."""
 
     @F.pandas_udf("bigint")
     def print_of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    prints = docs.select(F.col(id_col).alias("id"), print_of(F.col(text_col).cast("binary")).alias("print"))
-    prints = stored(prints, "fingerprints")
+    prints = stored(docs.withColumn("print", print_of(F.col("text").cast("binary"))).drop("text"), "fingerprints")
     lowest = stored(prints.groupBy("print").agg(F.min("id").alias("low")), "distinct-fingerprints")
     groups = connected_components(link_fingerprints(lowest.select("print"), distance))
     lowest = lowest.join(groups, lowest["print"] == groups["node"], "left").select(
         "print", "low", F.coalesce("component", "print").alias("component")
     )
     named = lowest.groupBy("component").agg(F.min("low").alias("component_id"))
-    of_print = lowest.join(named, "component").select("print", "component_id")
-    return prints.join(of_print, "print").select(
+    of_print = lowest.join(named, "component").select("print", "component", "component_id")
+    return prints.join(of_print, "print")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 3, distance: int = LARGEST_DISTANCE, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: its id, ``fingerprint`` in hex and ``component_id``.
+
+    ``component_id`` is the smallest id that links of at most ``distance`` differing bits
+    reach, the document's own included. Texts that are NULL or have no words get
+    fingerprint 0 and link like any other. Repeated rows give repeated rows; a NULL id is
+    kept but never names a group that has another id. An empty table gives no rows.
+    """
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _grouped(named, shingle_words, distance).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -202,12 +207,16 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = LARGEST_DISTANCE) -> DataFrame:
     """``docs`` without near-duplicates: of each group, the document with the smallest ``doc_id`` stays.
 
-    Rows that share a ``doc_id`` are one document, of which one row stays. Documents
-    without a ``doc_id`` stay as they are, since no group can name them.
+    Rows that share a ``doc_id`` but belong to different groups are different documents, so
+    each of them can stay. Documents without a ``doc_id`` stay as they are.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    copy = F.xxhash64("text")
+    named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), copy.alias("copy"), "text")
+    firsts = _grouped(named, shingle_words, distance).groupBy("component").agg(F.min(F.struct("id", "copy")).alias("first"))
+    firsts = firsts.select(F.col("first.id").alias("first id"), F.col("first.copy").alias("first copy"))
+    kept = docs.join(firsts, (F.col("doc_id") == F.col("first id")) & (copy == F.col("first copy")))
+    # Repeated rows are left once.
+    return kept.dropDuplicates(["first id", "first copy"]).select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def run_near_duplicates(spark: SparkSession, location: str) -> DataFrame:

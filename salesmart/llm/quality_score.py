@@ -74,10 +74,11 @@ class QualityModel:
 
 
 def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rising function of ``x`` nearest to ``y``, as points to interpolate between."""
+    """The rising function of ``x`` nearest to ``y``, as points to interpolate between; equal ``x`` count as one point."""
     pools: list[list[float]] = []  # sum of y, count, sum of x
-    for a, b in sorted(zip(x, y)):
-        pools.append([b, 1, a])
+    points, at, counts = np.unique(x, return_inverse=True, return_counts=True)
+    for a, b, n in zip(points, np.bincount(at, weights=y, minlength=len(points)), counts):
+        pools.append([b, n, a * n])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
             pools[-1] = [p + q for p, q in zip(pools[-1], last)]

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from xxhash import xxh3_64_intdigest
 
 from salesmart.session import stored
@@ -30,6 +30,7 @@ LEAST_WORDS = 51
 HASHED_WORDS = 8
 GEAR = np.random.default_rng(64).integers(0, 1 << 16, 256).astype(np.uint16)
 ROWS_AT_ONCE = 100_000
+COMMON = 10_000
 
 
 def gear_hashes(text: np.ndarray) -> np.ndarray:
@@ -97,17 +98,17 @@ def windows(text: bytes, near: np.ndarray, words: int = LEAST_WORDS) -> tuple[np
 
 
 def _digests(cut: Callable) -> Callable:
-    """Turns documents into ``digest``, ``id`` and ``word`` rows, a bounded number at once."""
+    """Turns documents into ``digest``, ``id``, ``copy`` and ``word`` rows, a bounded number at once."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch["id"].to_pylist(), batch["text"]
-            near = batch["near"] if "near" in batch.schema.names else [None] * len(ids)
+            near = batch["near"] if "near" in batch.schema.names else [None] * len(batch)
             found, size = [], 0
-            for i, text, at in zip(ids, texts, near):
+            for i, copy, text, at in zip(batch["id"].to_pylist(), batch["copy"].to_pylist(), batch["text"], near):
                 words = b" ".join((text.as_py() or b"").split())
-                first, digests = cut(words, at if at is None else np.array(at.as_py(), np.int64))
-                found.append((np.full(len(digests), i, np.int64), np.asarray(first, np.int64), np.array(digests, np.uint64)))
+                first, digests = cut(words, None if at is None else at.values.to_numpy())
+                places = (np.full(len(digests), x, np.int64) for x in (i, copy))
+                found.append((np.array(digests, np.uint64).view(np.int64), *places, np.asarray(first, np.int32)))
                 size += len(digests)
                 if size > ROWS_AT_ONCE:
                     yield _batch(found)
@@ -119,14 +120,44 @@ def _digests(cut: Callable) -> Callable:
 
 
 def _batch(found: list[tuple]) -> pa.RecordBatch:
-    ids, words, digests = (np.concatenate(x) for x in zip(*found))
-    return pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(ids), pa.array(words, pa.int32())], ["digest", "id", "word"])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["digest", "id", "copy", "word"])
 
 
 def _shared(places: DataFrame) -> DataFrame:
-    """The places whose digest occurs in several documents, with ``first``, the smallest id that has it."""
-    holders = places.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return places.join(holders.select("digest", "first"), "digest")
+    """The places whose digest occurs in several documents, with ``first``, the smallest id that has it.
+
+    A digest with more than a ``COMMON``-th of all places is joined without a shuffle; there are
+    fewer than ``COMMON`` of them, whatever the size of the table. No other can crowd a task.
+    """
+    total = places.count()
+    holders = places.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    holders = stored(holders.where("first < last"), "shared-digests")
+    common = F.broadcast(holders.where(F.col("n") * COMMON > total).select("digest", F.col("first").alias("common first")))
+    marked = places.join(common, "digest", "left")
+    rare = marked.where(F.col("common first").isNull()).join(holders.select("digest", "first"), "digest")
+    crowded = marked.where(F.col("common first").isNotNull()).withColumn("first", F.col("common first"))
+    return rare.unionByName(crowded).drop("common first")
+
+
+def _passages(docs: DataFrame, least_words: int) -> DataFrame:
+    """Repeated passages by ``id`` and ``copy``, a hash of the text that tells rows with one id apart."""
+    texts = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("copy"), F.col("text").cast("binary").alias("text")
+    )
+    schema = "digest bigint, id bigint, copy bigint, word int"
+    cut = _digests(lambda text, _: chunks(text, least_words))
+    # A document has no more chunks than words, so these lists are smaller than the texts that they join.
+    seeds = _shared(stored(texts.mapInArrow(cut, schema), "chunks")).groupBy("id", "copy").agg(F.collect_set("word").alias("near"))
+    around = texts.join(seeds, ["id", "copy"]).mapInArrow(_digests(lambda text, near: windows(text, near, least_words)), schema)
+    repeats = _shared(stored(around, "windows")).where("first < id")
+    # Windows that overlap or touch become one passage.
+    in_text = Window.partitionBy("id", "copy").orderBy("word")
+    apart = F.coalesce(F.col("word") - F.lag("word").over(in_text) > least_words, F.lit(True))
+    numbered = repeats.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(in_text))
+    return numbered.groupBy("id", "copy", "passage").agg(
+        F.min("word").alias("first_word"), (F.max("word") - F.min("word") + least_words).cast("int").alias("words"),
+        F.min("first").alias("first_doc_id"),
+    )
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -137,34 +168,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     kind and amount do not matter. ``first_doc_id`` is the smallest id that has a window of
     the passage. Texts that are NULL, empty or shorter than a window have none, nor have
     rows without a ``doc_id``. Repeats within one document, or among rows that share a
-    ``doc_id``, do not count.
+    ``doc_id``, do not count; if their texts differ, each text has its own passages.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-    schema = "digest bigint, id bigint, word int"
-    cut = _digests(lambda text, _: chunks(text, least_words))
-    seeds = _shared(stored(texts.mapInArrow(cut, schema), "chunks")).groupBy("id").agg(F.collect_set("word").alias("near"))
-    around = texts.join(seeds, "id").mapInArrow(_digests(lambda text, near: windows(text, near, least_words)), schema)
-    repeats = _shared(stored(around, "windows")).where("first < id")
-
-    @F.pandas_udf("array<struct<first_word:int,words:int,first_doc_id:bigint>>")
-    def joined(found: pd.Series) -> pd.Series:
-        return found.map(lambda windows: join_windows(windows, least_words))
-
-    found = repeats.groupBy("id").agg(F.collect_set(F.struct("word", "first")).alias("found"))
-    return found.select(F.col("id").alias("doc_id"), F.explode(joined("found")).alias("passage")).select("doc_id", "passage.*")
-
-
-def join_windows(found: list[dict], words: int) -> list[dict]:
-    """Windows that overlap or touch become one passage."""
-    passages: list[dict] = []
-    for window in sorted(found, key=lambda w: w["word"]):
-        last = passages[-1] if passages else None
-        if last and window["word"] <= last["first_word"] + last["words"]:
-            last["words"] = max(last["words"], window["word"] + words - last["first_word"])
-            last["first_doc_id"] = min(last["first_doc_id"], window["first"])
-        else:
-            passages.append({"first_word": window["word"], "words": words, "first_doc_id": window["first"]})
-    return passages
+    return _passages(docs, least_words).select(F.col("id").alias("doc_id"), "first_word", "words", "first_doc_id")
 
 
 def without_words(text: str | None, passages: list[dict] | None) -> str | None:
@@ -184,20 +190,21 @@ def without_words(text: str | None, passages: list[dict] | None) -> str | None:
 def cut_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with each repeated passage cut from all but the first document that has it.
 
-    Documents that consist of such passages alone are dropped. Others keep their columns, but
+    Documents that consist of such passages alone are dropped. Rows that share a ``doc_id`` but
+    not their text are cut each by its own passages. Documents keep their columns, but
     for ``text``, and ``n_chars`` if there is one, which gets the new length.
     """
-    passages = repeated_passages(docs, least_words).groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "words")).alias("cut"))
+    cuts = _passages(docs, least_words).groupBy("id", "copy").agg(F.collect_list(F.struct("first_word", "words")).alias("cut words"))
+    cuts = cuts.withColumnsRenamed({"id": "cut id", "copy": "cut copy"})
 
-    @F.pandas_udf("string")
     def shortened(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([without_words(t, c) for t, c in zip(texts, cuts)], dtype=object)
 
-    cuts = passages.select(F.col("doc_id").alias("cut id"), F.col("cut").alias("cut words"))
+    # Spark repeats a function in a filter on its result unless the function may differ between calls.
+    once = F.pandas_udf(shortened, "string").asNondeterministic()
     hit = F.col("cut words").isNotNull()
-    rest = docs.join(cuts, F.col("doc_id") == F.col("cut id"), "left").withColumn(
-        "text", F.when(hit, shortened("text", "cut words")).otherwise(F.col("text"))
-    )
+    own = (F.col("doc_id") == F.col("cut id")) & (F.xxhash64("text") == F.col("cut copy"))
+    rest = docs.join(cuts, own, "left").withColumn("text", once("text", "cut words"))
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.when(hit, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
     return rest.where(~hit | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)

@@ -10,8 +10,9 @@ weights found are related to the text's length and turned into a probability.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -24,20 +25,33 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from salesmart.llm.labels import labelled_sample, remainder_of_id
 from salesmart.session import stored
 
-#: Look-alikes of Latin letters in the Cyrillic and Greek alphabets, then digits used as letters.
-LOOK_ALIKES = str.maketrans("авеіјкморѕтухԁαεικνορτυχ0134578", "abeijkmopstyxdaeikvoptuxoieastb")
+#: Letters of other alphabets, digits and signs that are used in place of Latin letters.
+LOOK_ALIKES = str.maketrans({
+    look: letter
+    for letter, looks in {
+        "a": "аαɑ4@", "b": "вβƅ8", "c": "сϲ", "d": "ԁđ", "e": "еεє3", "g": "ɡ", "h": "һн", "i": "іιı1", "j": "ј", "k": "кκ", "l": "ӏł",
+        "m": "м", "n": "пη", "o": "оοσø0", "p": "рρ", "q": "ԛ", "r": "г", "s": "ѕ5$", "t": "тτ7", "u": "υ", "v": "ѵν", "w": "ԝωш",
+        "x": "хχ", "y": "уγ",
+    }.items()
+    for look in looks
+})
+#: Accents that stand as characters of their own, and characters that nobody sees.
+MARKS = re.compile("[\u0300-\u036f\u00ad\u034f\u061c\u180e\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-#: Uses of listed words that insult nobody.
-EXCEPTION_PHRASES = ("trash can", "trash bin", "trash bag", "clown fish", "clown nose", "idiot proof", "scum line", "pond scum")
+#: A phrase is an exception if so many harmless documents have it and no toxic one.
+LEAST_HARMLESS = 3
+#: Counts that a task holds before it passes them on.
+PARTS_AT_ONCE = 100_000
 STEM_LETTERS = (4, 5, 6, 7, 8)
 MOST_LABELLED = 20_000
-MOST_ENTRIES = 20_000
 #: An entry must occur in so many toxic documents, and make toxic so many times likelier.
 LEAST_DOCUMENTS, LEAST_ODDS = 4, 20.0
 
 
 def fold(text: str) -> str:
-    """Folded words, each after one space."""
+    """Folded words, each after one space: accents, hidden characters and look-alikes make no difference."""
+    if not text.isascii():
+        text = MARKS.sub("", unicodedata.normalize("NFKD", text))
     return " " + NOT_LETTERS.sub(" ", text.lower().translate(LOOK_ALIKES)).strip()
 
 
@@ -52,7 +66,7 @@ class Lexicon:
     """Weights of word beginnings, and what turns the weights in a text into a probability."""
 
     weights: dict[str, float]
-    exceptions: tuple[str, ...] = EXCEPTION_PHRASES
+    exceptions: tuple[str, ...] = ()
     #: Intercept, then factors of the text's weight and of its weight per thousand words, both as log(1 + x).
     model: np.ndarray = field(default_factory=lambda: np.array([-3.0, 2.0, 1.0]))
 
@@ -69,11 +83,8 @@ class Lexicon:
         found.make_automaton()
         return found
 
-    def features(self, text: str | None) -> tuple[float, float]:
-        """Log weight of the text, in all and per thousand words; zeros if nothing is found."""
-        if not text or not len(self.automaton):
-            return 0.0, 0.0
-        folded = fold(text) + " "
+    def hits(self, folded: str) -> dict[int, tuple[int, float]]:
+        """Where listed words start in a folded text that ends with a space, with the length and weight of their entries."""
         best: dict[int, tuple[int, float]] = {}
         excused: list[tuple[int, int]] = []
         for end, (length, weight) in self.automaton.iter(folded):
@@ -85,7 +96,24 @@ class Lexicon:
         for start, end in excused:
             for inside in [x for x in best if start <= x < end]:
                 del best[inside]
-        total = sum(weight for _, weight in best.values())
+        return best
+
+    def phrases(self, text: str | None) -> set[str]:
+        """Each listed word of a text together with the word before it, and with the word after it."""
+        folded, found = fold(text or "") + " ", set()
+        for start in self.hits(folded) if len(self.automaton) else ():
+            end = folded.index(" ", start + 1)
+            before, after = folded.rfind(" ", 0, start), folded.find(" ", end + 1)
+            found |= {folded[before:end]} if before >= 0 else set()
+            found |= {folded[start:after]} if after >= 0 else set()
+        return found
+
+    def features(self, text: str | None) -> tuple[float, float]:
+        """Log weight of the text, in all and per thousand words; zeros if nothing is found."""
+        if not text or not len(self.automaton):
+            return 0.0, 0.0
+        folded = fold(text) + " "
+        total = sum(weight for _, weight in self.hits(folded).values())
         return float(np.log1p(total)), float(np.log1p(1000 * total / folded.count(" "))) if total else 0.0
 
     def scores(self, texts: pd.Series) -> np.ndarray:
@@ -94,28 +122,35 @@ class Lexicon:
         return 1 / (1 + np.exp(-(self.model[0] + found @ self.model[1:])))
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents and toxic documents for each stem, summed over what the task reads."""
-    seen, toxic = Counter(), Counter()
+def _count(parts: Callable[[str | None], set[str]]) -> Callable:
+    """Counts the documents, and toxic documents, that have each of a text's ``parts``, summed over what a task reads."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, toxic = Counter(), Counter()
 
-    def counted() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_pydict(
-            {"stem": list(seen), "documents": pa.array(seen.values(), pa.int64()), "toxic": pa.array([toxic[s] for s in seen], pa.int64())}
-        )
-        seen.clear()
-        toxic.clear()
-        return out
+        def counted() -> pa.RecordBatch:
+            columns = list(seen), list(seen.values()), [toxic[x] for x in seen]
+            seen.clear()
+            toxic.clear()
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["part", "documents", "toxic"])
 
-    for batch in batches:
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            found = stems(fold(text or ""))
-            seen.update(found)
-            if label:
-                toxic.update(found)
-            if len(seen) > 500_000:
-                yield counted()
-    if seen:
-        yield counted()
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"].to_pylist()):
+                found = parts(text.as_py())
+                seen.update(found)
+                if label:
+                    toxic.update(found)
+                if len(seen) > PARTS_AT_ONCE:
+                    yield counted()
+        if seen:
+            yield counted()
+
+    return counts
+
+
+def _summed(sample: DataFrame, parts: Callable[[str | None], set[str]]) -> DataFrame:
+    counts = sample.select("text", "label").mapInArrow(_count(parts), "part string, documents bigint, toxic bigint")
+    return counts.groupBy("part").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -131,23 +166,21 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Lexicon:
     """A lexicon from up to ``most`` rows of ``labels`` (``doc_id``, ``toxic``).
 
-    Three quarters of them give the entries, the last quarter turns weights into
-    probabilities. Without labels of both kinds, the lexicon is empty and scores are low.
+    Three quarters of them give the entries, then the exceptions: listed words next to a word
+    that makes them harmless. The last quarter turns weights into probabilities. Without
+    labels of both kinds, the lexicon is empty and scores are low.
     """
     sample = stored(labelled_sample(docs, labels, "toxic", most), "labelled")
-    sizes = {r.label: r.n for r in sample.where("part > 0").groupBy("label").agg(F.count("*").alias("n")).collect()}
+    fitted = sample.where("part > 0")
+    sizes = {r.label: r.n for r in fitted.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(0) or not sizes.get(1):
         return Lexicon({})
-    counts = sample.where("part > 0").select("text", "label").mapInArrow(_count_stems, "stem string, documents bigint, toxic bigint")
     odds = F.expr(f"((toxic + 0.01D) / {sizes[1]}) / ((documents - toxic + 0.5D) / {sizes[0]})")
-    entries = (
-        counts.groupBy("stem").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-        .withColumn("odds", odds)
-        .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("odds") >= LEAST_ODDS))
-        .orderBy(F.desc("toxic"), "stem")
-        .limit(MOST_ENTRIES)
-    )
-    lexicon = Lexicon({r.stem: float(np.log(r.odds)) for r in entries.collect()})
+    entries = _summed(fitted, lambda text: stems(fold(text or ""))).withColumn("odds", odds)
+    entries = entries.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("odds") >= LEAST_ODDS)).collect()
+    lexicon = Lexicon({r.part: float(np.log(r.odds)) for r in entries})
+    harmless = _summed(fitted, lexicon.phrases).where((F.col("toxic") == 0) & (F.col("documents") >= LEAST_HARMLESS)).collect()
+    lexicon = Lexicon(lexicon.weights, tuple(sorted(r.part for r in harmless)))
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:

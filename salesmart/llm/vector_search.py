@@ -179,6 +179,14 @@ def _found(buckets: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of what several tables and parts have found for each query, each once."""
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return once.selectExpr(
+        "query_id", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank", "vec_id", "score"
+    ).where(F.col("rank") <= k)
+
+
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id``, ``vector`` and its ``size`` of rows that can be compared."""
     whole = "size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)"
@@ -202,16 +210,13 @@ def nearest_vectors(
     length = F.sqrt(F.expr("aggregate(vector, 0D, (s, x) -> s + double(x) * double(x))"))
     longest = rows.agg(F.max(length)).first()[0] or 1.0
     buckets = stored(rows.withColumn("buckets", buckets_of("vector", longest, tables)), "vector-buckets")
-    found = stored(_found(buckets, queries.withColumn("probes", probes_of("vector", tables, probed)), k), "neighbours")
-    enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k)
-    short = queries.join(enough, F.col("id") == F.col("query_id"), "left_anti")
-    if not short.isEmpty():
-        first = buckets.withColumn("buckets", F.slice("buckets", 1, 1))
-        found = found.unionByName(_found(first, short.withColumn("probes", probes_of("vector", 1, 1.0)), k))
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return best.selectExpr(
-        "query_id", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank", "vec_id", "score"
-    ).where(F.col("rank") <= k)
+    found = _best(_found(buckets, queries.withColumn("probes", probes_of("vector", tables, probed)), k), k)
+    found = stored(found, "neighbours")
+    short = queries.join(found.where(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
+    if short.isEmpty():
+        return found
+    first = buckets.withColumn("buckets", F.slice("buckets", 1, 1))
+    return _best(found.drop("rank").unionByName(_found(first, short.withColumn("probes", probes_of("vector", 1, 1.0)), k)), k)
 
 
 def run_nearest_vectors(spark: SparkSession, location: str) -> DataFrame:

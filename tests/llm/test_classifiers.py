@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -65,11 +66,46 @@ def test_odd_texts_and_missing_labels(spark, corpus):
 
 
 def test_exceptions_and_folding():
-    lexicon = toxicity.Lexicon({" trash": 3.0, " idiot": 3.0})
+    lexicon = toxicity.Lexicon({" trash": 3.0, " idiot": 3.0}, ("trash can",))
     assert lexicon.features("the trash can and a Trash-Can") == (0.0, 0.0)
     assert lexicon.features("trash")[0] == lexicon.features("1d10t")[0] == lexicon.features("іdіоtic")[0] > 0
 
 
+@pytest.mark.parametrize(
+    "written", ["IDIOT", "1d10t", "іԁіоτ", "ｉｄｉｏｔ", "i\u0301diot", "id\u200biot", "idi\u00adot", "ídïõt", "𝐢𝐝𝐢𝐨𝐭"]
+)
+def test_disguised_words_are_found(written):
+    # Made-up disguises of one word.
+    assert toxicity.fold(f"An {written}!") == " an idiot"
+
+
+def test_exceptions_are_learned(spark):
+    # Made-up insults; the same word names a harmless thing before "bird".
+    rows = [(i, "text and you zwockel go away" if i % 2 else "text and the zwockel bird" if i % 100 == 0 else "text") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2000)], "doc_id bigint, toxic int")
+    lexicon = toxicity.learn_lexicon(docs, labels)
+    assert " zwockel bird" in lexicon.exceptions and lexicon.features("my zwockel bird") == (0.0, 0.0)
+    assert lexicon.features("my zwockel")[0] > 0
+
+
+def test_registered_results_hold_out_labels(spark, corpus, tmp_path):
+    rows, docs, labels = corpus
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    for run, parts, left, least in ((toxicity.run_toxicity, 5, 0, 0.5), (quality_score.run_quality, 4, 2, 0.7)):
+        got = run(spark, str(tmp_path)).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % parts == left)
+            assert r.predicted == int(r.score >= least)
+
+
+def test_equal_scores_are_calibrated_together():
+    x, y = quality_score.isotonic(np.zeros(10), np.array([0.0, 1.0] * 5))
+    assert x.tolist() == [0] and y.tolist() == [0.5]
+
+
 def test_isotonic_is_the_nearest_rising_function():
     x, y = quality_score.isotonic(np.arange(6.0), np.array([0, 1, 0, 1, 1, 0.0]))
     assert (np.diff(y) >= 0).all() and y.tolist() == [0, 0.5, pytest.approx(2 / 3)]

@@ -56,3 +56,14 @@ def test_documents_with_changed_items_are_dropped(spark, monkeypatch):
     assert sorted(str(r.doc_id) for r in dc.drop_contaminated(table, benchmark).collect()) == ["3", "3", "4", "5"]
     assert dc.drop_contaminated(table, benchmark.limit(0)).count() == len(docs)
     assert dc.drop_contaminated(table.limit(0), benchmark).count() == 0
+
+
+def test_items_that_share_an_id_or_have_none(spark, monkeypatch):
+    monkeypatch.setattr(dc, "BLOCK_ITEMS", 1)
+    items = [(1, "the first of two questions"), (1, "quite another question here"), (None, "a question without number"), (2, "THE  first of two questions")]
+    texts = [(i, f"so {t} it is") for i, (_, t) in enumerate(items)] + [(9, "nothing of that kind")]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(0, 1), (0, 2), (3, 1), (3, 2), (1, 1), (2, None)}
+    assert [r.doc_id for r in dc.drop_contaminated(docs, benchmark).collect()] == [9]

@@ -78,3 +78,9 @@ def test_any_stretch_of_the_schedule_has_the_mix(spark):
 def test_empty_table(spark):
     pieces, per_document = mixing.mix_sources(spark.createDataFrame([], "doc_id bigint, text string, source string"))
     assert pieces.count() == per_document.count() == 0
+
+
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s"), (None, "d e", "s"), (1, "f", "s"), (1, "g h", "s"), (2, None, "s")], "doc_id bigint, text string, source string")
+    kept = mixing.keep_mixed(docs).collect()
+    assert sorted((r.text, r.taken) for r in kept) == [("a b c", 3), ("d e", 2), ("f", 1), ("g h", 2)]

@@ -83,3 +83,9 @@ def test_one_document_of_a_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["2", "9", "None"]
     assert nd.keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_but_not_their_text_stay(spark):
+    rows = [(1, "one text of some words"), (1, "something else is written here"), (1, "one text of some words"), (2, "something else is written here")]
+    kept = nd.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted(rows[:2])

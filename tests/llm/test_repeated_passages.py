@@ -101,3 +101,11 @@ def test_cutting_leaves_the_rest(spark, rows):
             kept = [w for k, w in enumerate(texts[i].split()) if (i, k) not in gone]
             assert len(r.text.split()) - len(kept) in (0, *range(51, 60)) and r.n_chars == len(r.text)
     assert rp.cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_cut_alone(spark, rows, monkeypatch):
+    monkeypatch.setattr(rp, "COMMON", 3)
+    words = lambda a, b: " ".join(f"w{i * i}" for i in range(a, b))
+    docs = [(1, words(0, 80)), (2, words(500, 520) + " " + words(0, 80)), (2, words(600, 750)), (2, words(600, 750))]
+    left = rp.cut_repeats(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, len(r.text.split())) for r in left) == [(1, 80), (2, 20), (2, 150), (2, 150)]
