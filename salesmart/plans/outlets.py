@@ -157,11 +157,8 @@ def duplicate_outlet_groups(src: SourceTables) -> DataFrame:
         "customer_id", "distribution_id", normalised_name().alias("name")
     )
     lat, lon = F.round("latitude", 4), F.round("longitude", 4)
-    placed = src.invoice_headers.where(
-        F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
-    ).select("customer_id", lat.alias("lat"), lon.alias("lon")).distinct()
+    placed = src.invoice_headers.select("customer_id", lat.alias("lat"), lon.alias("lon")).distinct()
+    placed = placed.where("lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)")
     placed = placed.join(outlets.select("customer_id"), "customer_id", "left_semi")
     edges = _star_links(by_name, ["distribution_id", "name"]).unionByName(_star_links(placed, ["lat", "lon"]))
     labels = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("label"))
@@ -250,7 +247,6 @@ def outlet_churn_risk(src: SourceTables, as_of: date) -> DataFrame:
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     past = [as_of - timedelta(days=CHURN_DAYS + 30 * i) for i in range(3)]
     inputs = VectorAssembler(inputCols=["f_last", "f_all", "f_recent", "f_overdue"], outputCol="features")
@@ -259,8 +255,11 @@ def outlet_churn_risk(src: SourceTables, as_of: date) -> DataFrame:
     n, lost = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if 0 < lost < n:
         model = LogisticRegression(regParam=0.001).fit(inputs.transform(known))
-        now = model.transform(inputs.transform(now))
-        risk = vector_to_array("probability")[1]
+        # The model itself holds its session and can't always be sent to tasks; its numbers can.
+        odds = F.lit(float(model.intercept))
+        for name, weight in zip(inputs.getInputCols(), model.coefficients.toArray().tolist()):
+            odds += F.col(name) * weight
+        risk = 1 / (1 + F.exp(-odds))
     else:
         risk = F.lit((lost + 1) / (n + 2))
     return now.select("customer_id", "days_since_last", "invoices", risk.alias("churn_probability"))

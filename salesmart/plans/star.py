@@ -50,15 +50,25 @@ def dimension_members(src: SourceTables, table: str, id_col: str, key: str) -> D
     return members.unionByName(unknown, allowMissingColumns=True)
 
 
-def publish_star(src: SourceTables, store: MartStore, win: DateWindow) -> DataFrame:
-    """Replaces the window's fact rows and adds a new state of every dimension.
+def publish_dimension(src: SourceTables, store: MartStore, table: str, id_col: str, key: str, loaded_at: str) -> None:
+    """Adds the present state of a dimension and shows the newest row of every member seen so far.
 
-    Dimensions go to ``<root>/<table>/loaded_at=<time>``; the latest folder is current and
-    earlier ones stay as history. Returns the stored fact rows of the window.
+    States go to ``<root>/<table>/loaded_at=<time>`` and stay as history. The view ``table`` of the
+    store's database reads them all, so members that the source has lost remain known to older facts.
     """
+    path = f"{store.root}/{table}"
+    dimension_members(src, table, id_col, key).write.parquet(f"{path}/loaded_at={loaded_at}")
+    newest = f"row_number() OVER (PARTITION BY {key} ORDER BY loaded_at DESC) AS age"
+    store.spark.sql(
+        f"CREATE OR REPLACE VIEW {store.name(table)} AS SELECT * EXCEPT (age) FROM (SELECT *, {newest} FROM parquet.`{path}`) WHERE age = 1"
+    )
+
+
+def publish_star(src: SourceTables, store: MartStore, win: DateWindow) -> DataFrame:
+    """Replaces the window's fact rows and brings every dimension up to date; returns the stored fact rows of the window."""
     loaded_at = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     for table, id_col, key in DIMENSIONS:
-        dimension_members(src, table, id_col, key).write.parquet(f"{store.root}/{table}/loaded_at={loaded_at}")
+        publish_dimension(src, store, table, id_col, key, loaded_at)
     return store.replace_date_range(sales_fact(src, win), win, SALES_FACT)
 
 

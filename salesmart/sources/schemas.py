@@ -19,6 +19,7 @@ _SIMPLE = {
     "timestamp_ntz": T.TimestampNTZType(),
     "boolean": T.BooleanType(),
     "double": T.DoubleType(),
+    "binary": T.BinaryType(),
 }
 _FIELD = re.compile(r"(\w+)\s+(decimal\(\d+,\d+\)|\w+)")
 _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
@@ -184,3 +185,8 @@ FACT_SCHEMAS: dict[str, T.StructType] = {
         )
     ),
 }
+
+#: One state of a dimension member between two loads; open periods end on the last day there is.
+DIMENSION_HISTORY_SCHEMA = struct("dimension string, member_id bigint, title string, valid_from date, valid_to date")
+#: The outlets that a distributor served on a day, as a sketch that can be merged with others.
+OUTLET_REACH_SCHEMA = struct("distribution_id bigint, customers binary, delivery_date date")

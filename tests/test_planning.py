@@ -1,5 +1,6 @@
-"""Incentives on a hand-worked month, and churn risk against what outlets then did."""
+"""Van loads and incentives on a hand-worked rows, and churn risk against what outlets then did."""
 
+import tempfile
 from datetime import date
 
 import pytest
@@ -11,6 +12,9 @@ from salesmart.functions.columns import is_settled
 from salesmart.functions.periods import DateWindow
 from salesmart.plans.outlets import outlet_churn_risk
 from salesmart.plans.planning import incentive_calculation
+from salesmart.plans.reach import store_reach
+from salesmart.plans.sales import van_load_summary
+from salesmart.sinks import MartStore
 from salesmart.sources.tables import SourceTables
 
 
@@ -60,3 +64,25 @@ def test_churn_risk_ranks_outlets_and_matches_the_share_lost(spark):
     assert len({r.customer_id for r in rows}) == len(rows) and 0 <= min(risk) <= max(risk) <= 1
     assert _area(risk, churned) >= _area([-r.invoices for r in rows], churned) - 0.03
     assert sum(risk) / len(risk) == pytest.approx(sum(churned) / len(churned), abs=0.05)
+
+
+def test_churn_risk_runs_after_a_table_was_replaced(spark):
+    day = DateWindow(date(2024, 1, 1), date(2024, 1, 1))
+    store_reach(sources(spark), MartStore(spark, tempfile.mkdtemp(prefix="replaced-")), day)
+    assert outlet_churn_risk(SourceTables(spark, data_dir("sf0.01")), date(2024, 9, 1)).count() > 0
+
+
+def test_van_loads_weigh_products_without_a_carton_size(spark):
+    day = date(2024, 3, 5)
+    src = sources(
+        spark,
+        invoice_headers=[{"invoice_id": 1, "van_id": 4, "customer_id": 2, "invoice_code": "I", "delivery_date": day, "status": "Settled"}],
+        invoice_lines=[{"line_id": 1, "invoice_id": 1, "net_amount": 100}],
+        invoice_batches=[{"batch_id": p, "line_id": 1, "product_id": p, "net_amount": 25, "pieces_delivered": 10} for p in (1, 2, 3, 4)],
+        products=[
+            {"product_id": 1, "units_per_carton": 4, "unit_weight": 500}, {"product_id": 2, "unit_weight": 300},
+            {"product_id": 3, "units_per_carton": 0, "unit_weight": 200}, {"product_id": 4, "units_per_carton": 6},
+        ],
+    )
+    r = van_load_summary(src, DateWindow(day, day)).first()
+    assert (r.cases, r.loose_pieces, float(r.total_kg), r.invoices, r.outlets) == (3, 6, 10.0, 1, 1)
