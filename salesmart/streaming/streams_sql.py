@@ -24,3 +24,20 @@ SELECT h.distribution_id, h.delivery_date, count(*) FILTER (WHERE on_time) AS in
        count(*) FILTER (WHERE NOT on_time) AS late_invoices
 FROM h LEFT JOIN v ON v.invoice_id = h.invoice_id GROUP BY h.distribution_id, h.delivery_date
 """
+
+STREAM_RETURN_MATCHING_SQL = """
+SELECT r.invoice_id AS return_id, r.distribution_id, r.sale_invoice_id, r.invoice_date AS return_date,
+       s.invoice_date AS sale_date, r.invoice_date - s.invoice_date AS days_since_sale
+FROM return_headers r LEFT JOIN invoice_headers s
+  ON s.invoice_id = r.sale_invoice_id AND s.invoice_date BETWEEN r.invoice_date - 90 AND r.invoice_date
+WHERE r.sale_invoice_id IS NOT NULL
+"""
+
+STREAM_SILENT_OUTLETS_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, delivery_date FROM invoice_headers
+           WHERE lower(rtrim(status)) = 'settled' AND delivery_date IS NOT NULL AND customer_id IS NOT NULL),
+n AS (SELECT *, lead(delivery_date) OVER w AS next, row_number() OVER w AS delivery_days
+      FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY delivery_date))
+SELECT customer_id, delivery_date AS last_delivery, delivery_date + 60 AS alert_date, delivery_days
+FROM n WHERE (next IS NULL OR next > delivery_date + 60) AND delivery_date + 60 < (SELECT max(delivery_date) FROM d)
+"""

@@ -9,8 +9,12 @@ from salesmart.operators.staging import build_staging
 from salesmart.sources.tables import SourceTables
 from salesmart.streaming.daily_net import DailyNetStream
 from salesmart.streaming.promo_spend import PromoSpendStream
+from salesmart.streaming.return_matching import ReturnMatchingStream, run_stream_return_matching
+from salesmart.streaming.silent_outlets import SilentOutletStream, run_stream_silent_outlets
 from salesmart.streaming.staging import DOCUMENT_TABLES, StagingStream
-from salesmart.streaming.streams_sql import STREAM_DAILY_NET_SQL, STREAM_PROMO_SPEND_SQL
+from salesmart.streaming.streams_sql import (
+    STREAM_DAILY_NET_SQL, STREAM_PROMO_SPEND_SQL, STREAM_RETURN_MATCHING_SQL, STREAM_SILENT_OUTLETS_SQL,
+)
 
 
 def first_arrival():
@@ -88,3 +92,39 @@ def test_daily_net_splits_late_uploads_and_survives_restarts(spark):
     )
     late_ids = [r.invoice_id for r in stream.late().collect()]
     assert len(late_ids) == len(set(late_ids)) > 0
+
+
+def _arrive_until(src: SourceTables, folder: str, tables: dict[str, str], after: str, until: str):
+    for name, day in tables.items():
+        part = src.table(name).where(f"{day} > '{after}' AND {day} <= '{until}'" + (f" OR {day} IS NULL" if until > "9" else ""))
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+
+
+def test_returns_match_sales_across_restarts(spark):
+    location, tables = data_dir("sf0.01"), {"return_headers": "invoice_date", "invoice_headers": "invoice_date"}
+    assert_same_bag(run_stream_return_matching(spark, location), duck(location), STREAM_RETURN_MATCHING_SQL)
+    src, feed, root = SourceTables(spark, location), tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="matches-")
+    settled = []
+    for after, until in (("0001-01-01", "2023-09-30"), ("2023-09-30", "2024-06-30"), ("2024-06-30", "9999-12-31")):
+        _arrive_until(src, feed, tables, after, until)
+        stream = ReturnMatchingStream(spark, root)
+        stream.run(feed, file_glob=None)
+        settled.append({r.return_id: r.sale_date for r in stream.settled().collect()})
+    # Unmatched returns are reported before the stream ends, and nothing reported changes.
+    assert None in settled[1].values() and settled[0].items() <= settled[1].items() <= settled[2].items()
+    assert_same_bag(stream.current(src.return_headers), duck(location), STREAM_RETURN_MATCHING_SQL)
+
+
+def test_silent_outlets_are_reported_once_across_restarts(spark):
+    for scale in ("sf0.001", "odd"):
+        assert_same_bag(run_stream_silent_outlets(spark, data_dir(scale)), duck(data_dir(scale)), STREAM_SILENT_OUTLETS_SQL)
+    location = data_dir("sf0.001")
+    src, feed, root = SourceTables(spark, location), tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="alerts-")
+    for after, until in (("0001-01-01", "2023-09-30"), ("2023-09-30", "2024-06-30"), ("2024-06-30", "9999-12-31")):
+        _arrive_until(src, feed, {"invoice_headers": "delivery_date"}, after, until)
+        for _ in range(2):
+            stream = SilentOutletStream(spark, root)
+            stream.run(feed, file_glob=None)
+        seen = stream.alerts().agg(F.max("alert_date")).first()[0]
+        assert seen is None or str(seen) <= until
+    assert_same_bag(stream.alerts(), duck(location), STREAM_SILENT_OUTLETS_SQL)
