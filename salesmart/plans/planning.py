@@ -15,6 +15,7 @@ from salesmart.functions.columns import MONEY_SUM, is_settled
 from salesmart.functions.periods import DateWindow
 from salesmart.operators.staging import build_staging, reportable_rows
 from salesmart.plans.documents import sold_batches
+from salesmart.session import stored
 from salesmart.sources.tables import SourceTables
 
 
@@ -36,6 +37,7 @@ def monthly_pieces(src: SourceTables, win: DateWindow) -> DataFrame:
     per = b.groupBy("product_id", "distribution_id", _month_index().alias("m")).agg(
         F.coalesce(F.sum("pieces_delivered"), F.lit(0)).cast("bigint").alias("pieces")
     )
+    per = stored(per, "monthly-pieces")
     span = per.groupBy("product_id", "distribution_id").agg(F.min("m").alias("lo"))
     end = per.agg(F.max("m")).first()[0]
     if end is None:

@@ -38,6 +38,7 @@ from salesmart.operators.staging import (
     reportable_rows,
     staged_sale_rows,
 )
+from salesmart.session import stored
 from salesmart.sources.tables import SourceTables
 
 # Cube hierarchies: the columns that label each level, from the top.
@@ -165,7 +166,8 @@ def category_reconciliation(src: SourceTables, win: DateWindow) -> DataFrame:
 
 def unknown_dimension_drops(src: SourceTables, win: DateWindow) -> DataFrame:
     """Reportable rows and net amount each fact loses to missing or NULL dimension keys."""
-    rows = reportable_rows(build_staging(src, win))
+    columns = ("delivery_date", "net_amount", "distribution_id", "customer_id", "order_booker_id", "product_id")
+    rows = stored(reportable_rows(build_staging(src, win)).select(*columns), "reportable-rows")
     out = None
     for name, grain in GRAINS.items():
         dropped = mark_kept(rows, src, grain).where(~F.col("kept"))
