@@ -126,17 +126,18 @@ def _batch(found: list[tuple]) -> pa.RecordBatch:
 def _shared(places: DataFrame) -> DataFrame:
     """The places whose digest occurs in several documents, with ``first``, the smallest id that has it.
 
-    A digest with more than a ``COMMON``-th of all places is joined without a shuffle; there are
-    fewer than ``COMMON`` of them, whatever the size of the table. No other can crowd a task.
+    Each place meets at most one row. A digest with more than a ``COMMON``-th of all places is dealt
+    into parts below that size, so it can't crowd a task. Whatever the size of the table, fewer
+    than ``COMMON`` digests are so common, which makes their list small enough to send to all tasks.
     """
-    total = places.count()
+    total = max(places.count(), 1)
     holders = places.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
-    holders = stored(holders.where("first < last"), "shared-digests")
-    common = F.broadcast(holders.where(F.col("n") * COMMON > total).select("digest", F.col("first").alias("common first")))
-    marked = places.join(common, "digest", "left")
-    rare = marked.where(F.col("common first").isNull()).join(holders.select("digest", "first"), "digest")
-    crowded = marked.where(F.col("common first").isNotNull()).withColumn("first", F.col("common first"))
-    return rare.unionByName(crowded).drop("common first")
+    holders = stored(holders.where("first < last").selectExpr("digest", "first", f"cast(ceil(n * {COMMON} / {total}) AS int) AS parts"), "shared-digests")
+    common = F.broadcast(holders.where("parts > 1").select("digest", "parts"))
+    part = F.expr("coalesce(cast(pmod(xxhash64(id, word), parts) AS int), 0)")
+    dealt = places.join(common, "digest", "left").withColumn("part", part).drop("parts")
+    met = holders.select("digest", "first", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+    return dealt.join(met, ["digest", "part"]).drop("part")
 
 
 def _passages(docs: DataFrame, least_words: int) -> DataFrame:
