@@ -32,6 +32,19 @@ class DateWindow(NamedTuple):
         return out
 
 
+class DateSet(NamedTuple):
+    """Single dates, for work on days that may lie far apart."""
+
+    dates: tuple[date, ...]
+
+    def contains(self, c: Column | str) -> Column:
+        return (F.col(c) if isinstance(c, str) else c).isin(list(self.dates))
+
+    def months(self) -> list[tuple[int, int]]:
+        """Calendar (year, month) pairs that hold one of the dates, in order."""
+        return sorted({(d.year, d.month) for d in self.dates})
+
+
 # The widest window: every date a table can hold.
 ALL_DATES = DateWindow(date(1, 1, 1), date(9999, 12, 31))
 

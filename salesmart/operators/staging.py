@@ -33,7 +33,7 @@ from salesmart.functions.columns import (
     z_sql,
     zero,
 )
-from salesmart.functions.periods import DateWindow
+from salesmart.functions.periods import DateSet, DateWindow
 from salesmart.operators.discounts import tagged_applications
 from salesmart.sources.schemas import ITEM_COLUMNS, STAGING_SCHEMA
 from salesmart.sources.tables import SourceTables
@@ -80,7 +80,7 @@ NEGATED_BATCH_COLUMNS: tuple[str, ...] = NEGATED_ITEM_COLUMNS + (
 ) + CATEGORY_COLUMNS
 
 
-def _sale_headers(src: SourceTables, win: DateWindow) -> DataFrame:
+def _sale_headers(src: SourceTables, win: DateWindow | DateSet) -> DataFrame:
     h = src.invoice_headers.where(win.contains("delivery_date"))
     return h.select("invoice_id", *_HEADER_IDS, "delivery_date", "status", *_VISIT_FIELDS)
 
@@ -134,7 +134,7 @@ def _wide_buckets(tagged: DataFrame, key: str) -> DataFrame:
     return tagged.groupBy(key).agg(*[F.expr(m) for m in measures])
 
 
-def promotion_buckets(src: SourceTables, win: DateWindow) -> PromotionBuckets:
+def promotion_buckets(src: SourceTables, win: DateWindow | DateSet) -> PromotionBuckets:
     """Buckets of the window's lines and batches, aggregated once for sales and returns alike.
 
     Applications are cut to the window's documents before they are summed, so a load of
@@ -200,7 +200,7 @@ def _stage_batches(
 
 
 def staged_sale_rows(
-    src: SourceTables, win: DateWindow, buckets: PromotionBuckets | None = None
+    src: SourceTables, win: DateWindow | DateSet, buckets: PromotionBuckets | None = None
 ) -> DataFrame:
     """Sold batches as ``stage_sales`` stages them, keeping ``line_id`` and ``batch_id``."""
     lines = src.invoice_lines.where(above_noise("net_amount"))
@@ -208,7 +208,7 @@ def staged_sale_rows(
     return _stage_batches(_sale_headers(src, win), lines, src.invoice_batches, buckets, "sale")
 
 
-def stage_sales(src: SourceTables, win: DateWindow, buckets: PromotionBuckets | None = None) -> DataFrame:
+def stage_sales(src: SourceTables, win: DateWindow | DateSet, buckets: PromotionBuckets | None = None) -> DataFrame:
     """One row per sold batch of a line above the noise threshold, delivered in the window.
 
     Every status is kept; the facts filter settlement later.
@@ -217,7 +217,7 @@ def stage_sales(src: SourceTables, win: DateWindow, buckets: PromotionBuckets |
 
 
 def stage_matched_returns(
-    src: SourceTables, win: DateWindow, buckets: PromotionBuckets | None = None
+    src: SourceTables, win: DateWindow | DateSet, buckets: PromotionBuckets | None = None
 ) -> DataFrame:
     """Negated rows for batches of returns that name a sale, found or not, dated in the window."""
     headers = src.return_headers.where(
@@ -229,7 +229,7 @@ def stage_matched_returns(
     return conform(rows.withColumn("txn_type", F.lit("Return")), STAGING_SCHEMA)
 
 
-def stage_unmatched_returns(src: SourceTables, win: DateWindow) -> DataFrame:
+def stage_unmatched_returns(src: SourceTables, win: DateWindow | DateSet) -> DataFrame:
     """Negated rows, one per line of a return that names no sale; batches and promotions unused."""
     headers = src.return_headers.where(
         F.col("sale_invoice_id").isNull() & win.contains("invoice_date")
@@ -259,7 +259,7 @@ def stage_unmatched_returns(src: SourceTables, win: DateWindow) -> DataFrame:
     return conform(rows, STAGING_SCHEMA)
 
 
-def build_staging(src: SourceTables, win: DateWindow) -> DataFrame:
+def build_staging(src: SourceTables, win: DateWindow | DateSet) -> DataFrame:
     """All three branches for the window, stacked with repeats kept, in the 55-column shape."""
     buckets = promotion_buckets(src, win)
     return (

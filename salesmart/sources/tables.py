@@ -125,6 +125,10 @@ class SourceTables:
         """A handle over DataFrames already in hand, such as test rows or streamed batches."""
         return cls(spark, location="", frames=frames, **kw)
 
+    def with_table(self, name: str, rows: DataFrame) -> SourceTables:
+        """The same sources, with one table taken from ``rows``."""
+        return SourceTables(self.spark, self.location, self.path_template, self.validate, self._frames | {name: rows})
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name not in SOURCE_SCHEMAS:
