@@ -45,10 +45,6 @@ class DateSet(NamedTuple):
         return sorted({(d.year, d.month) for d in self.dates})
 
 
-# The widest window: every date a table can hold.
-ALL_DATES = DateWindow(date(1, 1, 1), date(9999, 12, 31))
-
-
 def month_to_date(as_of: date) -> DateWindow:
     """First day of the month of ``as_of - 1 day`` through ``as_of - 1 day``.
 

@@ -9,7 +9,7 @@ import pytest
 
 from builders import sources
 from conftest import data_dir
-from salesmart.functions.periods import ALL_DATES
+from salesmart.functions.periods import DateWindow
 from salesmart.plans import van_routes
 
 
@@ -58,7 +58,7 @@ def test_only_stops_at_a_known_place_are_planned(spark):
     odd = [{"van_id": None}, {"delivery_date": None}, {"status": "CANCELLED "}, {"latitude": None}, {"latitude": 91}, {"latitude": 0, "longitude": 0}]
     good = [{}, {"status": "Pending"}, {"longitude": 3}, {"longitude": 2}, {"van_id": 2}]
     src = sources(spark, invoice_headers=[{"invoice_id": i, **row, **change} for i, change in enumerate(good + odd)])
-    got = {r.invoice_id: (r.van_id, r.stop_number) for r in van_routes.van_route_plan(src, ALL_DATES).collect()}
+    got = {r.invoice_id: (r.van_id, r.stop_number) for r in van_routes.van_route_plan(src, DateWindow(date(2023, 1, 1), date(2024, 1, 1))).collect()}
     assert got == {0: (1, 1), 1: (1, 2), 3: (1, 3), 2: (1, 4), 4: (2, 1)}
 
 
