@@ -32,23 +32,37 @@ ACCURACY = 1000
 
 # ``transform(array(x), name -> ...)[0]`` gives x a name, so that it is computed once.
 # Each 3-word window is a number whose low bits hold its place and whose high bits are its
-# hash; once sorted, windows that occur again stand side by side.
+# hash; once sorted, windows that occur again stand side by side. In texts of millions of
+# words, different windows can share a hash, so their words are compared too: with both
+# neighbours, and where those differ, with all windows of that hash.
 REPEATED_WORDS = """
-if(size(words) < 4, 0L, transform(array(length(bin(size(words)))), bits ->
+if(size(words) < 4, 0L, transform(array({place_bits}), bits -> transform(array(shiftleft(1L, bits) - 1), places ->
   transform(array(array_sort(transform(sequence(0, size(words) - 3), i ->
       shiftleft(shiftrightunsigned(xxhash64(words[i], words[i + 1], words[i + 2]), bits), bits) + i))), sorted ->
     aggregate(
       array_sort(transform(
         filter(sorted, (x, k) ->
-          (k > 0 AND shiftright(x, bits) = shiftright(sorted[greatest(k - 1, 0)], bits))
-          OR (k < size(sorted) - 1 AND shiftright(x, bits) = shiftright(sorted[least(k + 1, size(sorted) - 1)], bits))),
-        x -> x & (shiftleft(1L, bits) - 1))),
+          (k > 0 AND {before})
+          OR (k < size(sorted) - 1 AND {after})
+          OR (((k > 0 AND {hash_before}) OR (k < size(sorted) - 1 AND {hash_after})) AND exists(sorted, y -> y <> x AND {any}))),
+        x -> x & places)),
       named_struct('until', 0L, 'total', 0L),
       (seen, at) -> named_struct('until', at + 3, 'total', seen.total + at + 3 - greatest(seen.until, at)),
-      seen -> seen.total))[0])[0])
+      seen -> seen.total))[0])[0])[0])
 """
 
 
+def repeated_words(place_bits: str = "length(bin(size(words)))") -> str:
+    """SQL for the number of ``words`` in 3-word windows found twice or more; ``place_bits`` are kept from the hash."""
+    before, after = "sorted[greatest(k - 1, 0)]", "sorted[least(k + 1, size(sorted) - 1)]"
+    hashes = lambda y: f"shiftright(x, bits) = shiftright({y}, bits)"
+    place = lambda x, i: f"words[cast({x} & places AS int) + {i}]"
+    same = lambda y: " AND ".join([hashes(y), *(f"{place('x', i)} = {place(y, i)}" for i in range(3))])
+    return REPEATED_WORDS.format(
+        place_bits=place_bits, before=same(before), after=same(after), hash_before=hashes(before), hash_after=hashes(after), any=same("y")
+    )
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``source`` and the statistics of each text; NULL texts count as empty.
 
@@ -66,7 +80,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "cast(size(split(text, '[#*$%&|<>]')) - 1 AS bigint) AS n_symbols",
         f"""transform(array(filter(split(text, '\\n'), line -> line rlike '{WORD}')),
             lines -> cast(size(lines) - size(array_distinct(lines)) AS bigint))[0] AS n_dup_lines""",
-        f"{REPEATED_WORDS} AS n_repeat_words",
+        f"{repeated_words()} AS n_repeat_words",
     )
 
 

@@ -28,6 +28,15 @@ def test_statistics(spark):
     assert got == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def test_windows_that_share_a_hash_are_told_apart(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcde", k=rng.randrange(4, 90))) for _ in range(60)]
+    # With 62 bits for places, hashes have two bits left and nearly all windows share them.
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text", "split(text, ' ') AS words")
+    got = docs.selectExpr("text", f"{qr.repeated_words('62')} AS found").collect()
+    assert all(r.found == plain(r.text)[4] for r in got)
+
+
 def test_rows_apart_from_their_group_are_far(spark):
     rng = np.random.default_rng(3)
     rows = []
