@@ -30,6 +30,8 @@ PROBED = 0.32
 SLOTS = 8
 #: Numbers of the vectors that one task holds at once, and scores that it compares at once.
 VALUES_AT_ONCE, SCORES_AT_ONCE = 1 << 24, 1 << 22
+#: Up to this length of vectors, the table of slots has at most some million rows and is broadcast.
+LONGEST_BROADCAST = 50_000
 
 
 def signed_axes(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -148,22 +150,28 @@ def _search(k: int):
                         x for i in range(0, len(ids), step)
                         for x in part.nearest(ids[i : i + step], probes[i : i + step], vectors[i : i + step].astype(float), k)
                     ]
-                    counts = [len(near) for _, near, _ in found]
+                    ends = np.cumsum([0] + [len(near) for _, near, _ in found]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [np.repeat([q for q, _, _ in found], counts).astype(np.int64), np.concatenate([x for _, x, _ in found]),
-                         np.concatenate([s for _, _, s in found])], ["query_id", "vec_id", "score"],
+                        [np.array([q for q, _, _ in found], np.int64),
+                         *(pa.ListArray.from_arrays(ends, np.concatenate([f[i] for f in found])) for i in (1, 2))],
+                        ["query_id", "vec_ids", "scores"],
                     )
 
     return search
 
 
-def _found(buckets: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``query_id``, ``vec_id`` and ``score`` of up to ``k`` vectors for each query in each part that it probes."""
+def _found(buckets: DataFrame, queries: DataFrame, k: int, most: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of up to ``k`` vectors for each query in each part that it probes.
+
+    ``most`` is the greatest length of vectors, which bounds the number of slots.
+    """
     # An axis and those beside it share a slot; vectors of other lengths never meet.
     axes = "2 * cast(pow(2, ceil(log2(size + 1))) AS int)"
     slot = f"{{}} div greatest(1, {axes} div {SLOTS})"
     rows = buckets.withColumn("bucket", F.explode("buckets")).withColumn("slot", F.expr(slot.format("bucket")))
     crowded = rows.groupBy("size", "slot").agg(F.expr(f"cast(ceil(count(*) * size / {VALUES_AT_ONCE}) AS int)").alias("parts"))
+    if most <= LONGEST_BROADCAST:
+        crowded = F.broadcast(crowded)
     rows = rows.join(crowded, ["size", "slot"]).select(
         "size", "slot", F.expr("cast(pmod(xxhash64(id), parts) AS int)").alias("part"), "id", "vector", "bucket",
         F.lit(None).cast("array<int>").alias("probes"),
@@ -174,9 +182,11 @@ def _found(buckets: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         F.expr(f"filter(probes, b -> {slot.format('b')} = slot)").alias("probes"),
     )
     dealt = rows.unionByName(asked).repartition("size", "slot", "part")
-    return dealt.sortWithinPartitions("size", "slot", "part", F.col("probes").isNotNull()).mapInArrow(
-        _search(k), "query_id bigint, vec_id bigint, score double"
+    found = dealt.sortWithinPartitions("size", "slot", "part", F.col("probes").isNotNull()).mapInArrow(
+        _search(k), "query_id bigint, vec_ids array<bigint>, scores array<double>"
     )
+    # One row per query and part travels, and only once: what follows groups by query.
+    return found.repartition("query_id").selectExpr("query_id", "inline(arrays_zip(vec_ids, scores)) AS (vec_id, score)")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -208,15 +218,15 @@ def nearest_vectors(
     """
     rows, queries = (usable_vectors(x, id_col, vector_col) for x in (rows, queries))
     length = F.sqrt(F.expr("aggregate(vector, 0D, (s, x) -> s + double(x) * double(x))"))
-    longest = rows.agg(F.max(length)).first()[0] or 1.0
+    longest, most = rows.agg(F.coalesce(F.max(length), F.lit(1.0)), F.coalesce(F.max("size"), F.lit(0))).first()
     buckets = stored(rows.withColumn("buckets", buckets_of("vector", longest, tables)), "vector-buckets")
-    found = _best(_found(buckets, queries.withColumn("probes", probes_of("vector", tables, probed)), k), k)
+    found = _best(_found(buckets, queries.withColumn("probes", probes_of("vector", tables, probed)), k, most), k)
     found = stored(found, "neighbours")
     short = queries.join(found.where(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
     if short.isEmpty():
         return found
     first = buckets.withColumn("buckets", F.slice("buckets", 1, 1))
-    return _best(found.drop("rank").unionByName(_found(first, short.withColumn("probes", probes_of("vector", 1, 1.0)), k)), k)
+    return _best(found.drop("rank").unionByName(_found(first, short.withColumn("probes", probes_of("vector", 1, 1.0)), k, most)), k)
 
 
 def run_nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
