@@ -160,7 +160,8 @@ def block_matches(block: dict[str, list[int | None]], text: str = "text", error_
             [[{"item_id": i, "distance": d, "passage": p} for n, d, p in matcher.matches(t) for i in ids[n]] for t in texts]
         )
 
-    return matches(text)
+    # Python can't read bytes that are not UTF-8; replaced, they count as changed characters.
+    return matches(F.make_valid_utf8(text))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:

@@ -15,6 +15,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
 
     The ids are picked by a hash, so the sample is the same in every run. They take 16 bytes
     each and are broadcast, which keeps the texts of all other documents out of the shuffle.
+    Bytes that are not UTF-8 are replaced, since Python can't read them.
     """
     picked = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
@@ -23,5 +24,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
         .limit(most)
     )
     part = F.pmod(F.xxhash64(F.lit("part"), "picked"), F.lit(4)).cast("int")
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     return texts.join(F.broadcast(picked), F.col("doc_id") == F.col("picked")).select("text", "label", part.alias("part"))

@@ -193,7 +193,8 @@ def cut_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
     Documents that consist of such passages alone are dropped. Rows that share a ``doc_id`` but
     not their text are cut each by its own passages. Documents keep their columns, but
-    for ``text``, and ``n_chars`` if there is one, which gets the new length.
+    for ``text``, and ``n_chars`` if there is one, which gets the new length. In a text that is
+    cut, bytes that are not UTF-8 are replaced.
     """
     cuts = _passages(docs, least_words).groupBy("id", "copy").agg(F.collect_list(F.struct("first_word", "words")).alias("cut words"))
     cuts = cuts.withColumnsRenamed({"id": "cut id", "copy": "cut copy"})
@@ -205,7 +206,7 @@ def cut_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     once = F.pandas_udf(shortened, "string").asNondeterministic()
     hit = F.col("cut words").isNotNull()
     own = (F.col("doc_id") == F.col("cut id")) & (F.xxhash64("text") == F.col("cut copy"))
-    rest = docs.join(cuts, own, "left").withColumn("text", once("text", "cut words"))
+    rest = docs.join(cuts, own, "left").withColumn("text", F.when(hit, once(F.make_valid_utf8("text"), "cut words")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.when(hit, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
     return rest.where(~hit | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)

@@ -193,13 +193,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
 
 
 def add_toxicity(docs: DataFrame, lexicon: Lexicon, score: str = "score") -> DataFrame:
-    """``docs`` with the probability that ``text`` is toxic; NULL and empty texts get the score of a text without hits."""
+    """``docs`` with the probability that ``text`` is toxic; NULL and empty texts get the score of a text without hits.
+
+    Bytes that are not UTF-8 separate words; the documents keep them.
+    """
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
         return pd.Series(lexicon.scores(texts))
 
-    return docs.withColumn(score, scored("text"))
+    return docs.withColumn(score, scored(F.make_valid_utf8("text")))
 
 
 def train_labels(spark: SparkSession, location: str) -> DataFrame:

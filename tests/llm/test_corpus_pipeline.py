@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -77,3 +82,38 @@ def test_stages_take_out_planted_cases_alone(spark, folder):
 def test_empty_tables(spark):
     location = store(spark, tempfile.mkdtemp(prefix="corpus-"), [], [], [])
     assert corpus_pipeline.run(spark, location).count() == 0
+
+
+def test_texts_with_bytes_that_are_not_utf8(spark):
+    """The damaged bytes are made up for the test."""
+    rng = random.Random(7)
+    passage = prose(rng, 70)
+    texts = [f"{prose(rng, 60)} {'zwockel ' * (i % 2)}{prose(rng, 20)}" for i in range(40)] + [f"{prose(rng, 60)} {passage} {prose(rng, 60)}" for _ in range(2)]
+    location = tempfile.mkdtemp(prefix="corpus-")
+    store(spark, location, [(i, text, "en", "a") for i, text in enumerate(texts)], [(1, prose(rng, 25))], [(i, 1, i % 2) for i in range(40)])
+    damaged = spark.read.parquet(f"{location}/documents.parquet").withColumn("text", F.expr("cast(concat(X'FFC320', cast(text AS binary)) AS string)"))
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        damaged = corpus_pipeline.stored(stage(spark, damaged, location), "stage")
+        left[name] = {r.doc_id: bytes(r.raw) for r in damaged.selectExpr("doc_id", "cast(text AS binary) AS raw").collect()}
+    assert set(left["toxicity"]) == {*range(0, 40, 2), 40, 41} == set(left["benchmark decontamination"])
+    # Only the text that is cut changes.
+    assert all(left["benchmark decontamination"][i] == b"\xff\xc3 " + texts[i].encode() for i in left["toxicity"] if i != 41)
+    assert passage.encode() not in left["repeated passages"][41] and len(left["repeated passages"][41].split()) == 121
+
+
+def test_runs_where_only_the_driver_has_the_library_on_its_path(spark):
+    location = store(spark, tempfile.mkdtemp(prefix="corpus-"), [(1, "one two", "en", "a")], [(1, "x")], [(1, 1, 0)])
+    code = """if True:
+        import sys
+        sys.path.insert(0, sys.argv[1])
+        import corpus_pipeline
+        from salesmart.session import local_session
+
+        spark = local_session(cores="1", shuffle_partitions=1, checkpoint_dir=sys.argv[2] + "/shared")
+        docs = spark.read.parquet(sys.argv[2] + "/documents.parquet")
+        assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, sys.argv[2]).collect()] == [1]
+    """
+    env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    root = str(Path(corpus_pipeline.__file__).resolve().parent)
+    subprocess.run([sys.executable, "-c", code, root, location], cwd=location, env=env, check=True, timeout=120)
