@@ -5,7 +5,7 @@ from datetime import datetime
 
 from conftest import data_dir
 from salesmart.operators.facts import GRAINS, build_fact
-from salesmart.operators.staging import build_staging
+from salesmart.operators.staging import build_staging, stage_sales
 from salesmart.sinks import MartStore
 from salesmart.sources.tables import SourceTables
 
@@ -39,3 +39,18 @@ def test_stored_staging_reads_prune_partitions(spark):
     store.replace_date_range(build_staging(src, win), win)
     plan = _plan(store.read_staging(win))
     assert "PartitionFilters: [isnotnull(delivery_date" in plan
+
+
+def test_staging_shuffles_wide_batch_rows_once(spark, capsys):
+    """The batch columns reach headers, lines and both kinds of promotions in one exchange."""
+    src = SourceTables(spark, data_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stage_sales(src, src.window()).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    nodes = capsys.readouterr().out.split("\n\n")
+    exchanges = [node for node in nodes if ") Exchange\n" in node]
+    assert exchanges
+    assert sum("consumer_price_case" in node for node in exchanges) == 1

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from builders import worked_example
+from builders import DIMENSIONS, item, sources, worked_example
 from salesmart.functions.periods import month_to_date
 from salesmart.operators.facts import GRAINS, build_fact
 from salesmart.operators.staging import build_staging, reportable_rows
@@ -145,3 +145,39 @@ def test_additive_totals_agree_across_grains(spark):
     sums = {n: f.agg(*[F.sum(m).alias(m) for m in measures]).first() for n, f in facts.items()}
     for n in ("fact_brand", "fact_sku", "fact_segment"):
         assert sums[n] == sums["fact_overall"], n
+
+
+def test_batch_promotions_with_repeated_shared_and_missing_ids(spark):
+    """A batch gets its own promotions in full: twice if it is stored twice, and none of a return's under the same id."""
+    day = date(2024, 3, 5)
+    doc = {"invoice_id": 1, "distribution_id": 1, "customer_id": 11, "invoice_date": day}
+    src = sources(
+        spark,
+        invoice_headers=[{**doc, "delivery_date": day, "status": "Settled"}],
+        invoice_lines=[{"line_id": 7, "invoice_id": 1, "net_amount": 50}],
+        invoice_batches=[
+            {"batch_id": 1, "line_id": 7, **item(101, 2, 20)},
+            {"batch_id": 1, "line_id": 7, **item(101, 2, 20)},
+            {"batch_id": None, "line_id": 7, **item(101, 1, 10)},
+            {"batch_id": 2, "line_id": None, **item(101, 9, 90)},
+        ],
+        return_headers=[{**doc, "sale_invoice_id": 1}],
+        return_lines=[{"line_id": 7, "invoice_id": 1, **item(101, 3, 30)}],
+        return_batches=[{"batch_id": 1, "line_id": 7, **item(101, 3, 30)}],
+        promo_applications=[
+            {"doc_type": "sale", "batch_id": 1, "promotion_id": 1, "total_discount": 4, "free_sku_quantity": 1},
+            {"doc_type": "sale", "batch_id": 1, "promotion_id": 1, "total_discount": 4, "free_sku_quantity": 1},
+            {"doc_type": "sale", "batch_id": 2, "promotion_id": 1, "total_discount": 90},
+            {"doc_type": "sale", "promotion_id": 1, "total_discount": 70},
+            {"doc_type": "return", "batch_id": 1, "promotion_id": 2, "total_discount": 5},
+        ],
+        promotions=DIMENSIONS["promotions"],
+    )
+    rows = build_staging(src, WIN)
+    got = [(r.txn_type, r.pieces_delivered, r.other_discount, r.free_sku_quantity, r.rental_discount, r.wholesale_discount) for r in rows.collect()]
+    assert sorted(got) == [
+        ("Return", -3, D(-5), D(0), D(0), D(-5)),
+        ("Sales", 1, D(0), D(0), D(0), D(0)),
+        ("Sales", 2, D(8), D(2), D(8), D(0)),
+        ("Sales", 2, D(8), D(2), D(8), D(0)),
+    ]
