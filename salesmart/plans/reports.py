Count the rollup's invoices and customers without a row per group and member (hierarchy_rollup)

Symptom: hierarchy_rollup spills to disk; on 0.11 GB of tables it also runs out of its disk allowance.
Evidence: the two distinct counts made 3 copies of every row on top of the 10 grouping sets. Over 10 million such rows were made in 5 of 12 tasks, each keyed by group, invoice and customer, with up to 440 MB held in one task.
Fix: each invoice and customer is marked once for every group that it falls into, by comparing its few rows in the order of their labels. The marks are summed like amounts, so the grouping sets hold one row per group.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2329 -> 1388 s, shuffle 7.88 -> 6.10 GB, spill 2.39 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 81 -> 25 s, peak JVM execution memory of a task 1908 -> 1104 MB; at 6 GB of input CPU 12400 -> 5561 s, shuffle 53.63 -> 36.24 GB, spill 16.70 -> 0.31 GB, read 3.43 -> 3.48 GB, longest task 69 -> 23 s, peak JVM execution memory of a task 1820 -> 1577 MB; with hot keys, at 1 GB of input CPU 2301 -> 1257 s, shuffle 6.50 -> 5.20 GB, spill 1.91 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 80 -> 21 s, peak JVM execution memory of a task 1907 -> 1041 MB.

@@ -1,7 +1,8 @@
 """Mart reports and reconciliations: cube data, report tables and load checks.
 
-The cube rows are computed from staging with grouping sets, so every subtotal's
-distinct counts are exact rather than sums of finer counts. Report tables roll up
+The cube rows are computed from staging with grouping sets. Every subtotal's distinct
+counts are exact: an invoice or customer is marked once for each group that it falls
+into, and the marks are summed like any amount. Report tables roll up
 the stored facts only through additive measures. The reconciliations explain where
 discount and rows go between staging and the facts.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import CATEGORY_COLUMNS, MONEY_SUM, z
@@ -49,6 +51,19 @@ HIERARCHIES: dict[str, tuple[str, ...]] = {
 }
 
 
+def _opened_depth(cols: tuple[str, ...]) -> Column:
+    """The depth from which on a row is the first of its member in the groups of a hierarchy; NULL if it is in none.
+
+    0 is the whole month. A member's rows are compared in the order of their labels, so each
+    group of any depth is opened by exactly one of them.
+    """
+    ordered = W.partitionBy("year", "month", "kind", "member").orderBy(*cols)
+    opened = F.when(F.col("member").isNull(), F.lit(None)).when(F.row_number().over(ordered) == 1, 0)
+    for depth, c in enumerate(cols, 1):
+        opened = opened.when(~F.lag(c).over(ordered).eqNullSafe(F.col(c)), depth)
+    return opened
+
+
 def hierarchy_rollup(src: SourceTables, win: DateWindow) -> DataFrame:
     """Monthly measures at every level of the region, channel and product hierarchies."""
     rows = enrich(reportable_rows(build_staging(src, win)), src, SEGMENT)
@@ -60,20 +75,34 @@ def hierarchy_rollup(src: SourceTables, win: DateWindow) -> DataFrame:
         for depth in range(1, len(cols) + 1):
             sets.append(["year", "month", *cols[:depth]])
             meaning.append((name, depth, cols[:depth]))
-    # Rows are summed per invoice first, so that the grouping sets multiply far fewer of them.
-    per_invoice = rows.groupBy("year", "month", *levels, "invoice_code", "customer_id").agg(
-        F.sum("net_amount").alias("net"),
-        F.sum(row_cases()).alias("cases"),
-        F.sum(row_kg()).alias("kg"),
-        F.sum(z("total_bill_discount") + z("other_discount")).alias("discount"),
+    # Each row stands under its invoice and under its customer; amounts are taken from the former.
+    amounts = {
+        "net": F.col("net_amount"),
+        "cases": row_cases(),
+        "kg": row_kg(),
+        "discount": z("total_bill_discount") + z("other_discount"),
+    }
+    rows = rows.select(
+        "year", "month", *levels, *[c.alias(name) for name, c in amounts.items()],
+        F.col("invoice_code").alias("invoice"), F.col("customer_id").cast("string").alias("customer"),
     )
-    grouped = per_invoice.groupingSets(sets, "year", "month", *levels).agg(
+    members = rows.unpivot(["year", "month", *levels, *amounts], ["invoice", "customer"], "kind", "member")
+    members = members.groupBy("year", "month", *levels, "kind", "member").agg(
+        *[F.sum(F.when(F.col("kind") == "invoice", F.col(name))).alias(name) for name in amounts]
+    )
+    for name, cols in HIERARCHIES.items():
+        members = members.withColumn(f"opened_{name}", _opened_depth(cols))
+
+    def members_of(kind: str, name: str, depth: int) -> Column:
+        opened = F.col("opened_region" if name == "all" else f"opened_{name}")
+        return F.count_if((F.col("kind") == kind) & (opened <= depth)).alias(f"{kind}_{name}_{depth}")
+
+    grouped = members.groupingSets(sets, "year", "month", *levels).agg(
         F.sum("net").cast(MONEY_SUM).alias("total_net_amount"),
         F.sum("cases").cast("bigint").alias("cases"),
         F.sum("kg").cast("decimal(29,6)").alias("total_kg"),
         F.sum("discount").cast(MONEY_SUM).alias("total_discount"),
-        F.count_distinct("invoice_code").alias("invoice_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        *[members_of(kind, name, depth) for kind in ("invoice", "customer") for name, depth, _ in meaning],
         F.grouping_id("year", "month", *levels).alias("_gid"),
     )
     all_cols = ["year", "month", *levels]
@@ -86,11 +115,15 @@ def hierarchy_rollup(src: SourceTables, win: DateWindow) -> DataFrame:
         return bits
 
     hierarchy = depth = None
+    counts: dict[str, Column] = {}
     labels: list[Column | None] = [None, None, None, None]
     for name, d, cols in meaning:
         cond = F.col("_gid") == gid_of(cols)
         hierarchy = F.when(cond, F.lit(name)) if hierarchy is None else hierarchy.when(cond, F.lit(name))
         depth = F.when(cond, F.lit(d)) if depth is None else depth.when(cond, F.lit(d))
+        for kind in ("invoice", "customer"):
+            count = F.col(f"{kind}_{name}_{d}")
+            counts[kind] = counts[kind].when(cond, count) if kind in counts else F.when(cond, count)
         for i, c in enumerate(cols):
             labels[i] = F.when(cond, F.col(c)) if labels[i] is None else labels[i].when(cond, F.col(c))
     return grouped.select(
@@ -103,8 +136,7 @@ def hierarchy_rollup(src: SourceTables, win: DateWindow) -> DataFrame:
         "cases",
         "total_kg",
         "total_discount",
-        "invoice_count",
-        "customer_count",
+        *[count.alias(f"{kind}_count") for kind, count in counts.items()],
     )
 
 

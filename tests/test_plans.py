@@ -1,11 +1,13 @@
 """Physical plans: no Python in the hot path, no pair explosions, pruned scans."""
 
+import re
 import tempfile
 from datetime import datetime
 
 from conftest import data_dir
 from salesmart.operators.facts import GRAINS, build_fact
 from salesmart.operators.staging import build_staging, stage_sales
+from salesmart.plans.reports import hierarchy_rollup
 from salesmart.sinks import MartStore
 from salesmart.sources.tables import SourceTables
 
@@ -54,3 +56,13 @@ def test_staging_shuffles_wide_batch_rows_once(spark, capsys):
     exchanges = [node for node in nodes if ") Exchange\n" in node]
     assert exchanges
     assert sum("consumer_price_case" in node for node in exchanges) == 1
+
+
+def test_rollup_counts_members_without_a_row_per_group_and_member(spark):
+    """Subtotals hold one row per group in memory, not one per group and invoice or customer."""
+    src = SourceTables(spark, data_dir("sf0.001"))
+    plan = _plan(hierarchy_rollup(src, src.window()))
+    keys = [re.search(r"keys=\[(.*?)\]", line)[1] for line in plan.splitlines() if "Aggregate(keys=[" in line]
+    subtotals = [k for k in keys if "spark_grouping_id" in k]
+    assert subtotals
+    assert not any(re.search("invoice|customer|member", k) for k in subtotals)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from builders import item, sources, worked_example
-from salesmart.functions.periods import whole_month
+from builders import DIMENSIONS, item, sources, worked_example
+from salesmart.functions.periods import DateWindow, whole_month
 from salesmart.plans.documents import late_arrivals
 from salesmart.plans.outlets import new_vs_lost_outlets
 from salesmart.plans.quality import clean_batches, quarantine_bad_rows
-from salesmart.plans.reports import discount_loss_report
+from salesmart.plans.reports import discount_loss_report, hierarchy_rollup
 
 
 def test_clean_and_quarantined_batches_are_all_batches(spark):
@@ -72,3 +72,28 @@ def test_lost_discount_by_cause(spark):
     assert {(r.month, r.cause): r.amount for r in rows} == {
         (3, "untagged"): 99, (3, "other_tag"): 8, (3, "zero_pieces"): 6, (3, "not_reportable"): 1,
     }
+
+
+def test_rollup_counts_shared_repeated_and_missing_invoice_codes(spark):
+    """A code that two customers share counts once, a missing code not at all, and its amounts still count."""
+    day = date(2024, 3, 5)
+    sold = [(1, 11, "A", 101), (2, 12, "A", 102), (3, 12, None, 102), (4, 12, "B", 101), (4, 12, "B", 102)]
+    head = {"distribution_id": 1, "order_booker_id": 1, "delivery_date": day, "invoice_date": day, "status": "Settled"}
+    src = sources(
+        spark,
+        invoice_headers=[{**head, "invoice_id": i, "customer_id": c, "invoice_code": code} for i, c, code in sorted({s[:3] for s in sold}, key=lambda s: s[0])],
+        invoice_lines=[{"line_id": n, "invoice_id": s[0], "net_amount": 10} for n, s in enumerate(sold)],
+        invoice_batches=[{"batch_id": n, "line_id": n, **item(s[3], 12, 10)} for n, s in enumerate(sold)],
+        **DIMENSIONS,
+    )
+    rows = hierarchy_rollup(src, DateWindow(day, day)).collect()
+    got = {(r.hierarchy, r.depth, r.label2 if r.hierarchy == "product" else None): (int(r.total_net_amount), r.invoice_count, r.customer_count) for r in rows}
+    whole = (50, 2, 2)
+    assert got == {
+        ("all", 0, None): whole,
+        **{("region", d, None): whole for d in (1, 2, 3, 4)},
+        **{("channel", d, None): whole for d in (1, 2)},
+        ("product", 1, None): whole,
+        **{("product", d, "Alpha"): (20, 2, 2) for d in (2, 3)},
+        **{("product", d, "Beta"): (30, 2, 1) for d in (2, 3)},
+    }
