@@ -275,6 +275,14 @@ RECONCILED_MEASURES = (
 )
 
 
+# Staging columns that the facts join, group or measure.
+FACT_INPUTS = (
+    "delivery_date", "distribution_id", "customer_id", "order_booker_id", "product_id", "invoice_code",
+    "pieces_delivered", "net_amount", "gst_value", "mrp_value", "total_bill_discount", "other_discount",
+    "total_value_with_tax", "total_tax", "further_tax_value", "advance_tax_value", *CATEGORY_COLUMNS,
+)
+
+
 def _measure_stack(df: DataFrame, source: str) -> DataFrame:
     """One row per (year, month, measure) with the measure's total in column ``source``.
 
@@ -288,18 +296,25 @@ def _measure_stack(df: DataFrame, source: str) -> DataFrame:
 
 
 def cross_grain_reconciliation(src: SourceTables, win: DateWindow, loaded_at: datetime) -> DataFrame:
-    """Additive totals of the four facts and of reportable staging, per month of the window and measure; 0 if none."""
-    rows = reportable_rows(build_staging(src, win))
+    """Additive totals of the four facts and of reportable staging, per month of the window and measure; 0 if none.
+
+    The staging rows are stored once, so that the plan doesn't hold all of staging five times.
+    """
+    rows = stored(reportable_rows(build_staging(src, win)).select(*FACT_INPUTS), "reportable-rows")
+    # Three facts group by order booker, distributor and month among others. One shuffle of the
+    # narrow staging rows by these serves them all; else each would shuffle its groups with all titles.
+    booked = rows.repartition("order_booker_id", "distribution_id", F.year("delivery_date"), F.month("delivery_date"))
     facts = {
         "overall": "fact_overall",
         "brand": "fact_brand",
         "sku": "fact_sku",
         "segment": "fact_segment",
     }
-    stacks = {
-        short: _measure_stack(aggregate_grain(enrich(rows, src, GRAINS[name]), GRAINS[name], loaded_at), short)
-        for short, name in facts.items()
-    }
+    stacks = {}
+    for short, name in facts.items():
+        grain = GRAINS[name]
+        enriched = enrich(booked if grain.with_order_booker else rows, src, grain)
+        stacks[short] = _measure_stack(aggregate_grain(enriched, grain, loaded_at), short)
     products = src.dimension("products").select("product_id", "units_per_carton", "unit_weight", "tonnage_factor")
     base = rows.join(products, "product_id", "left").withColumns(
         {"year": F.year("delivery_date"), "month": F.month("delivery_date")}

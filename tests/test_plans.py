@@ -7,7 +7,7 @@ from datetime import datetime
 from conftest import data_dir
 from salesmart.operators.facts import GRAINS, build_fact
 from salesmart.operators.staging import build_staging, stage_sales
-from salesmart.plans.reports import hierarchy_rollup
+from salesmart.plans.reports import cross_grain_reconciliation, hierarchy_rollup
 from salesmart.sinks import MartStore
 from salesmart.sources.tables import SourceTables
 
@@ -66,3 +66,11 @@ def test_rollup_counts_members_without_a_row_per_group_and_member(spark):
     subtotals = [k for k in keys if "spark_grouping_id" in k]
     assert subtotals
     assert not any(re.search("invoice|customer|member", k) for k in subtotals)
+
+
+def test_reconciled_facts_share_one_shuffle_of_narrow_rows(spark):
+    """Only the fact without order bookers shuffles its groups with all their titles."""
+    src = SourceTables(spark, data_dir("sf0.001"))
+    plan = _plan(cross_grain_reconciliation(src, src.window(), datetime(2025, 1, 1)))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert sum("distribution_name" in line for line in exchanges) == 1

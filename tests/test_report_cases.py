@@ -9,7 +9,7 @@ from salesmart.functions.periods import DateWindow, whole_month
 from salesmart.plans.documents import late_arrivals
 from salesmart.plans.outlets import new_vs_lost_outlets
 from salesmart.plans.quality import clean_batches, quarantine_bad_rows
-from salesmart.plans.reports import discount_loss_report, hierarchy_rollup
+from salesmart.plans.reports import cross_grain_reconciliation, discount_loss_report, hierarchy_rollup
 
 
 def test_clean_and_quarantined_batches_are_all_batches(spark):
@@ -97,3 +97,20 @@ def test_rollup_counts_shared_repeated_and_missing_invoice_codes(spark):
         **{("product", d, "Alpha"): (20, 2, 2) for d in (2, 3)},
         **{("product", d, "Beta"): (30, 2, 1) for d in (2, 3)},
     }
+
+
+def test_reconciliation_with_missing_and_repeated_rows(spark):
+    """Rows without an order booker are missing from three facts only; equal rows all count."""
+    day = date(2024, 3, 5)
+    head = {"distribution_id": 1, "customer_id": 11, "delivery_date": day, "invoice_date": day, "status": "Settled"}
+    src = sources(
+        spark,
+        invoice_headers=[{**head, "invoice_id": 1, "order_booker_id": 1}, {**head, "invoice_id": 2, "order_booker_id": None}],
+        invoice_lines=[{"line_id": n, "invoice_id": n, "net_amount": 10} for n in (1, 2)],
+        invoice_batches=[{"batch_id": n, "line_id": line, **item(101, 12, 10)} for n, line in ((1, 1), (1, 1), (2, 2))],
+        **DIMENSIONS,
+    )
+    rows = cross_grain_reconciliation(src, DateWindow(day, day), datetime(2024, 3, 6)).collect()
+    got = {r.measure: tuple(int(v) for v in (r.overall, r.brand, r.sku, r.segment, r.staging)) for r in rows}
+    assert got["total_net_amount"] == (20, 20, 20, 30, 30)
+    assert got["cases"] == (2, 2, 2, 3, 3)
